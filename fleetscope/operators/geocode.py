@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.geo import EARTH_RADIUS_KM, angular_radius_deg, haversine_km, valid_coordinates
 from fleetscope.functions.numeric import round_half_even_exact
 from fleetscope.functions.text import first_name, is_ascii
+from fleetscope.session import spread
 
 DEFAULT_MAX_KM = 25.0
 # Distances closer than this are ties, won by the lower place_id.
@@ -92,23 +93,33 @@ def attach_nearest(readings: DataFrame, places: DataFrame, max_km: float = DEFAU
     grid = Grid(max_km)
     lat, lon = F.col(lat_col), F.col(lon_col)
     valid = valid_coordinates(lat, lon)
-    keyed = readings.withColumn("_valid", valid) \
+    keyed = spread(readings).withColumn("_valid", valid) \
         .withColumn("cell_lat", F.when(F.col("_valid"), grid.lat_index(lat))) \
         .withColumn("cell_lon", F.when(F.col("_valid"), grid.lon_index(lon)))
     cells = _cells_for_join(grid, places, broadcast_limit)
     joined = keyed.join(cells, ["cell_lat", "cell_lon"], "left")
+    lat_r, cos_lat = F.radians(lat), F.cos(F.radians(lat))
+    lon_r = F.radians(lon)
+
+    def distance(p):
+        plat = F.radians(p["lat"])
+        a = (F.pow(F.sin((plat - lat_r) / 2), 2)
+             + cos_lat * F.cos(plat) * F.pow(F.sin((F.radians(p["lon"]) - lon_r) / 2), 2))
+        return F.lit(2.0 * grid.radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+    # distances are computed once per candidate; the two picks below read the stored array
     scored = F.filter(
         F.transform(F.coalesce(F.col("candidates"), F.array()),
-                    lambda p: F.struct(haversine_km(lat, lon, p["lat"], p["lon"], grid.radius_km).alias("d"),
-                                       p.alias("p"))),
+                    lambda p: F.struct(distance(p).alias("d"), p.alias("p"))),
         lambda c: c["d"] <= F.lit(max_km))
-    best_d = F.array_min(F.transform(scored, lambda c: c["d"]))
-    ties = F.filter(scored, lambda c: c["d"] < best_d + F.lit(TIE_KM))
+    joined = joined.withColumn("_scored", F.when(F.col("_valid"), scored))
+    joined = joined.withColumn("_dmin", F.array_min(F.transform("_scored", lambda c: c["d"])))
+    ties = F.filter("_scored", lambda c: c["d"] < F.col("_dmin") + F.lit(TIE_KM))
     best = F.array_min(F.transform(ties, lambda c: F.struct(
         c["p"]["place_id"].alias("place_id"), c["d"].alias("distance_km"),
         *[c["p"][n].alias(n) for n in NAME_LEVELS])))
-    return joined.withColumn(out, F.when(F.col("_valid"), best)).drop(
-        "cell_lat", "cell_lon", "candidates", "_valid")
+    return joined.withColumn(out, best).drop(
+        "cell_lat", "cell_lon", "candidates", "_valid", "_scored", "_dmin")
 
 
 def nearest_place(telemetry: DataFrame, places: DataFrame, max_km: float = DEFAULT_MAX_KM) -> DataFrame:

@@ -73,3 +73,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def spread(df):
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A large input already arrives in many file splits and is returned unchanged; only an input
+    read as fewer partitions than the default parallelism (one small file, one row group) is
+    redistributed round-robin before the expensive expressions run.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
