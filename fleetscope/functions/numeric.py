@@ -57,15 +57,22 @@ def text_to_double(text) -> Column:
     return F.when(t.rlike(PY_FLOAT_PATTERN), F.coalesce(special, cleaned.try_cast("double")))
 
 
+def _shortest_text(x: Column, java_text: Column) -> Column:
+    """Java 17's text is the shortest round-trip form except for rare values printed with 17 or
+    more digits; for those, take the shortest correctly rounded ``%.Ne`` form that reads back."""
+    digits = F.length(F.regexp_replace(F.regexp_extract(java_text, r"^-?([0-9.]+)", 1), r"[.]|^0+|0+$", ""))
+    tries = [F.format_string(f"%.{p}e", x) for p in range(0, 17)]
+    shortest = F.coalesce(*[F.when(t.try_cast("double") == x, t) for t in tries])
+    sci = F.regexp_replace(F.regexp_replace(shortest, r"e\+?", "E"), r"E(-?)0+([0-9])", "E$1$2")
+    return F.when(digits >= 17, sci).otherwise(java_text)
+
+
 def python_float_text(x) -> Column:
     """Write a double the way Python's ``repr`` does: shortest round-trip digits, '35.0', 'nan',
-    'inf', and positional notation for decimal exponents from -4 up to 15.
-
-    Spark's own text (Java's) already has the shortest digits; only the notation is rewritten.
-    """
+    'inf', and positional notation for decimal exponents from -4 up to 15."""
     x = _col(x)
-    s = x.cast("string")
-    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    s = _shortest_text(x, x.cast("string"))
+    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?E(-?[0-9]+)$"
     sign = F.regexp_extract(s, pattern, 1)
     lead = F.regexp_extract(s, pattern, 2)
     frac = F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", "")

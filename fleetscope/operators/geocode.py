@@ -43,16 +43,20 @@ class Grid:
         self.max_km = max_km
         self.radius_km = radius_km
         self.reach = angular_radius_deg(max_km, radius_km)
-        self.cell = max(self.reach, 0.01)
-        self.n_lat = int(math.ceil(180.0 / self.cell))
-        self.n_lon = int(math.ceil(360.0 / self.cell))
+        # cell sides at least the search radius that divide the latitude and longitude ranges
+        # exactly, so that cell indices wrap cleanly at ±180°
+        size = max(self.reach, 0.01)
+        self.n_lat = max(1, int(180.0 // size))
+        self.n_lon = max(1, int(360.0 // size))
+        self.lat_cell = 180.0 / self.n_lat
+        self.lon_cell = 360.0 / self.n_lon
 
     def lat_index(self, lat: Column) -> Column:
-        i = F.floor((lat + F.lit(90.0)) / F.lit(self.cell))
+        i = F.floor((lat + F.lit(90.0)) / F.lit(self.lat_cell))
         return F.least(F.greatest(i, F.lit(0)), F.lit(self.n_lat - 1)).cast("int")
 
     def lon_index(self, lon: Column) -> Column:
-        return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(self.cell)), F.lit(self.n_lon)).cast("int")
+        return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(self.lon_cell)), F.lit(self.n_lon)).cast("int")
 
     def place_cells(self, places: DataFrame) -> DataFrame:
         """(cell_lat, cell_lon, candidates): every place whose circle touches the cell."""
@@ -63,8 +67,8 @@ class Grid:
         half_width = F.degrees(F.asin(F.least(
             F.lit(1.0), F.lit(math.sin(math.radians(self.reach))) / F.cos(F.radians(lat)))))
         half_width = half_width * F.lit(1 + 1e-9) + F.lit(1e-9)
-        j0 = F.floor((lon - half_width + F.lit(180.0)) / F.lit(self.cell))
-        j1 = F.floor((lon + half_width + F.lit(180.0)) / F.lit(self.cell))
+        j0 = F.floor((lon - half_width + F.lit(180.0)) / F.lit(self.lon_cell))
+        j1 = F.floor((lon + half_width + F.lit(180.0)) / F.lit(self.lon_cell))
         all_lon = polar | ((j1 - j0 + 1) >= F.lit(self.n_lon))
         lon_cells = F.when(all_lon, F.sequence(F.lit(0), F.lit(self.n_lon - 1))).otherwise(
             F.transform(F.sequence(j0.cast("int"), j1.cast("int")), lambda j: F.pmod(j, F.lit(self.n_lon))))

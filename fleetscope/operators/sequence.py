@@ -79,10 +79,12 @@ def with_last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     w = (Window.partitionBy(*keys, _B).orderBy(*_orders(order))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_within", F.last(F.col(value), ignorenulls=True).over(w))
-    summary = d.where(F.col(value).isNotNull()).groupBy(*keys, _B).agg(
-        F.max_by(F.col(value), F.struct(*[F.col(o) for o in order])).alias("_end"))
+    # every (key, bucket) gets a summary row, also buckets holding only nulls
+    last_in_bucket = F.max(F.when(F.col(value).isNotNull(), F.struct(
+        *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("_v"))))
+    summary = d.groupBy(*keys, _B).agg(last_in_bucket.alias("_end"))
     ws = Window.partitionBy(*keys).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, _B, F.last(F.col("_end"), ignorenulls=True).over(ws).alias("_carry"))
+    summary = summary.select(*keys, _B, F.last(F.col("_end._v"), ignorenulls=True).over(ws).alias("_carry"))
     d = d.join(summary, on=[*keys, _B], how="left")
     return d.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))).drop(_B, "_within", "_carry")
 
