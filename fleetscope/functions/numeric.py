@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # 2**27 + 1, the constant of Dekker's splitting of a double into two 26-bit halves.
 _SPLITTER = 134217729.0
@@ -57,50 +59,20 @@ def text_to_double(text) -> Column:
     return F.when(t.rlike(PY_FLOAT_PATTERN), F.coalesce(special, cleaned.try_cast("double")))
 
 
-def _shortest_text(x: Column, java_text: Column) -> Column:
-    """Java 17's text is the shortest round-trip form except for rare values printed with 17 or
-    more digits; for those, take the shortest correctly rounded ``%.Ne`` form that reads back."""
-    digits = F.length(F.regexp_replace(F.regexp_extract(java_text, r"^-?([0-9.]+)", 1), r"[.]|^0+|0+$", ""))
-    tries = [F.format_string(f"%.{p}e", x) for p in range(0, 17)]
-    shortest = F.coalesce(*[F.when(t.try_cast("double") == x, t) for t in tries])
-    sci = F.regexp_replace(F.regexp_replace(shortest, r"e\+?", "E"), r"E(-?)0+([0-9])", "E$1$2")
-    return F.when(digits >= 17, sci).otherwise(java_text)
+def _repr_batch(values: pd.Series) -> pd.Series:
+    return pd.Series([None if v is None or v is pd.NA else repr(float(v)) for v in values], dtype=object)
+
+
+_float_repr = F.pandas_udf(_repr_batch, T.StringType())
 
 
 def python_float_text(x) -> Column:
-    """Write a double the way Python's ``repr`` does: shortest round-trip digits, '35.0', 'nan',
-    'inf', and positional notation for decimal exponents from -4 up to 15."""
-    x = _col(x)
-    s = _shortest_text(x, x.cast("string"))
-    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, pattern, 1)
-    lead = F.regexp_extract(s, pattern, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", "")
-    exp = F.regexp_extract(s, pattern, 4).try_cast("int")
-    digits = F.concat(lead, frac)
-    ndig = F.length(digits)
-    int_part = F.when(ndig <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - ndig))) \
-        .otherwise(F.substr(digits, F.lit(1), exp + 1))
-    frac_part = F.when(ndig <= exp + 1, F.lit("0")).otherwise(F.substr(digits, exp + 2))
-    positional_big = F.concat(sign, int_part, F.lit("."), frac_part)
-    positional_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    sci_mantissa = F.when(frac == "", lead).otherwise(F.concat(lead, F.lit("."), frac))
-    scientific = F.concat(sign, sci_mantissa, F.lit("e"),
-                          F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                          F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    converted = (
-        F.when((exp >= 16) | (exp < -4), scientific)
-        .when(exp >= 0, positional_big)
-        .otherwise(positional_small)
-    )
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(x == F.lit(float("inf")), F.lit("inf"))
-        .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when(~s.rlike(pattern), s)
-        .otherwise(converted)
-    )
+    """Write a double exactly as Python's ``repr`` does ('35.0', '2.67', 'nan', 'inf', '1e+16').
+
+    Java's shortest-digit text differs in notation and, on Java 17, is not always shortest, so the
+    few report values are formatted in an Arrow-batched pandas UDF.
+    """
+    return _float_repr(_col(x))
 
 
 def half_away_round(x, places: int = 2) -> Column:

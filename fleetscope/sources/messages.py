@@ -67,8 +67,7 @@ def decode_one(value, decoder: json.JSONDecoder | None = None):
     return None, fields
 
 
-@F.pandas_udf(DECODE_TYPE)
-def decode_json(values: pd.Series) -> pd.DataFrame:
+def _decode_batch(values: pd.Series) -> pd.DataFrame:
     decoder = _decoder()
     reasons = []
     columns = {name: [] for name in MESSAGE_FIELDS}
@@ -82,6 +81,11 @@ def decode_json(values: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
+# Marked nondeterministic so the optimizer neither duplicates the decoder into pushed-down filters
+# nor moves the decode filter below a watermark: each record is decoded exactly once.
+decode_json = F.pandas_udf(_decode_batch, DECODE_TYPE).asNondeterministic()
+
+
 def unique_offsets(messages: DataFrame) -> DataFrame:
     """Redelivered records share their offset and every column; keep one per offset."""
     return messages.dropDuplicates(["offset"])
