@@ -43,45 +43,70 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def place_hub_rank(transitions: DataFrame, damping: float = DAMPING, tolerance: float = 1e-12,
-                   max_iterations: int = 500) -> DataFrame:
-    """Weighted PageRank; the mass of nodes without outgoing edges is spread over all nodes, so
-    scores sum to 1.
-
-    Each iteration is one join and one aggregation over the edges, checkpointed to cut lineage;
-    a single small aggregate per iteration reads the dangling mass for the next step and the
-    largest score change, and iteration stops once that change is below ``tolerance``.
+def place_hub_rank(transitions: DataFrame, damping: float = DAMPING, relative_error: float = 1e-5,
+                   max_iterations: int = 2000, unroll: int = 10, work_dir: str | None = None,
+                   broadcast_nodes: int = 0) -> DataFrame:
+    """Weighted PageRank with the mass of nodes without outgoing edges spread evenly; scores sum
+    to 1.
+
+    When dangling mass is spread like the teleport term, the scores are the L1-normalised fixed
+    point of y = (1 - d)/N + d * A y, where A carries only the real edges (Langville and Meyer,
+    "Deeper Inside PageRank", 2004). Each step of that iteration is one join and one aggregation and
+    needs no global sum, so ``unroll`` steps form one linear plan, written as a table to cut the
+    lineage. Iteration stops once the last step's largest change bounds the remaining error below
+    ``relative_error`` of the smallest possible score.
+
+    With ``broadcast_nodes`` above the node count the ranks are broadcast to the edges each step,
+    which saves shuffling a large edge table at the cost of one small job per step.
     """
+    from fleetscope.session import run_dir
+    spark = transitions.sparkSession
+    work = work_dir or run_dir(spark, "hub_rank")
     edges = transitions.select(F.col("from_city").alias("src"), F.col("to_city").alias("dst"),
                                F.col("transitions").cast("double").alias("w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    edges = _checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")))
+    edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")) \
+        .write.mode("overwrite").parquet(f"{work}/edges")
+    edges = spark.read.parquet(f"{work}/edges")
     nodes = edges.select(F.col("src").alias("City")).union(edges.select(F.col("dst").alias("City"))).distinct()
-    has_out = edges.select(F.col("src").alias("City")).distinct().withColumn("_o", F.lit(True))
-    nodes = nodes.join(has_out, "City", "left").select("City", F.col("_o").isNotNull().alias("has_out"))
-    ranks = _checkpointed(nodes)
-    n = ranks.count()
+    nodes.write.mode("overwrite").parquet(f"{work}/nodes")
+    nodes = spark.read.parquet(f"{work}/nodes")
+    n = nodes.count()
     if n == 0:
-        return ranks.select("City", F.lit(None).cast("double").alias("score"))
-    ranks = ranks.withColumn("score", F.lit(1.0 / n))
-    dangling = ranks.where(~F.col("has_out")).count() / n
-    for _ in range(max_iterations):
-        flow = ranks.select(F.col("City").alias("src"), "score").join(edges, "src").groupBy(
-            F.col("dst").alias("City")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
-        updated = ranks.join(flow, "City", "left").select(
-            "City", "has_out",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (
-                F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling / n))).alias("score"),
-            F.col("score").alias("_old"))
-        updated = _checkpointed(updated)
-        stats = updated.agg(
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)).alias("d"),
-            F.max(F.abs(F.col("score") - F.col("_old"))).alias("delta")).first()
-        ranks = updated.drop("_old")
-        dangling = stats["d"]
-        if stats["delta"] is not None and stats["delta"] <= tolerance:
+        return nodes.select("City", F.lit(None).cast("double").alias("score"))
+    base = (1 - damping) / n
+    tolerance = relative_error * base * (1 - damping) / damping
+
+    zeros = nodes.select("City", F.lit(0.0).alias("_in"))
+
+    def step(y: DataFrame) -> DataFrame:
+        ranks = y.select(F.col("City").alias("src"), "y")
+        # the node count was measured above, so the ranks are broadcast only below a known size
+        ranks = F.broadcast(ranks) if n <= broadcast_nodes else ranks
+        flow = edges.join(ranks, "src").select(F.col("dst").alias("City"), (F.col("y") * F.col("p")).alias("_in"))
+        return flow.unionByName(zeros).groupBy("City").agg(
+            (F.lit(base) + F.lit(damping) * F.sum("_in")).alias("y"))
+
+    y = nodes.select("City", F.lit(1.0 / n).alias("y"))
+    done, block = 0, 0
+    while done < max_iterations:
+        current = y
+        for _ in range(unroll - 1):
+            current = step(current)
+        last = step(current).join(current.select("City", F.col("y").alias("_prev")), "City")
+        path = f"{work}/y-{block}"
+        last.write.mode("overwrite").parquet(path)
+        y = spark.read.parquet(path)
+        done += unroll
+        block += 1
+        delta = y.agg(F.max(F.abs(F.col("y") - F.col("_prev")))).first()[0]
+        y = y.select("City", "y")
+        if delta is not None and delta <= tolerance:
             break
-    return ranks.select("City", "score")
+    total = y.agg(F.sum("y").alias("_t")).withColumn("_k", F.lit(0))
+    # one-row total: a bounded broadcast
+    return y.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").select(
+        "City", (F.col("y") / F.col("_t")).alias("score"))
 
 
 def place_route_components(transitions: DataFrame, max_iterations: int = 1000) -> DataFrame:
