@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.functions.numeric import python_float_text, round_half_even_exact, text_to_double
+from fleetscope.functions.numeric import (python_float_text, round_half_even_exact, text_to_double,
+                                         with_python_float_text)
 
 
 def _values():
@@ -34,9 +35,12 @@ def test_round_half_even_exact_matches_python(spark):
 
 
 def test_python_float_text_matches_repr(spark):
-    vals = [v for v in _values()] + [1e7, 12345678.91, 1e16, 1.5e-5, 0.0001, 123e20, -4.5e-7, 1e22]
+    vals = [v for v in _values()] + [1e7, 12345678.91, 1e16, 1.5e-5, 0.0001, 123e20, -4.5e-7, 1e22, 2e23,
+            1.7976931348623157e308, 2.2250738585072014e-308, 1e-300, 1.5e-100, 9007199254740993.0, 0.1, 1 / 3]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, x double")
-    got = {r.i: r.t for r in df.select("i", python_float_text("x").alias("t")).collect()}
+    got = {r.i: r.t for r in with_python_float_text(df, "x", "t").collect()}
+    direct = {r.i: r.t for r in df.select("i", python_float_text("x").alias("t")).collect()}
+    assert got == direct
     for i, v in enumerate(vals):
         assert got[i] == repr(v), (v, got[i])
 
