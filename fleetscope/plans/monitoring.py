@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetscope.operators import alerts, movement, reports, tracks, windows
 from fleetscope.plans.reports import LABELS_CTE as _LABELS_CTE, labelled_readings
 from fleetscope.operators.ranking import top_ranked
-from fleetscope.session import run_dir
+from fleetscope.session import materialize, run_dir
 from fleetscope.sources.tables import read_telemetry, write_table
 
 
@@ -24,9 +24,15 @@ def run_alert_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.alert_counts_daily(read_telemetry(spark, base_dir))
 
 
+def _labelled_table(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Readings with their label, geocoded once and stored: the per-asset scans read it twice."""
+    labelled = labelled_readings(spark, base_dir, columns)
+    return materialize(labelled.select(*columns, "City"), "labelled_readings")
+
+
 def run_alert_hotspots(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Labels ranked by the CRITICAL alerts raised by readings there."""
-    labelled = labelled_readings(spark, base_dir, ["seq", "Asset_ID", "Traffic_Status", "Shipment_Status"])
+    labelled = _labelled_table(spark, base_dir, ["seq", "Asset_ID", "Traffic_Status", "Shipment_Status"])
     flagged = alerts.flag_transitions(labelled)
     per_label = flagged.where(F.col("level") == "CRITICAL").groupBy("City").agg(
         F.count(F.lit(1)).alias("alerts"))
@@ -61,21 +67,21 @@ def run_dedupe_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_place_dwell_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return movement.place_dwell_sessions(labelled_readings(spark, base_dir, ["seq", "Asset_ID"]))
+    return movement.place_dwell_sessions(_labelled_table(spark, base_dir, ["seq", "Asset_ID"]))
 
 
 def run_place_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return movement.place_transition_counts(labelled_readings(spark, base_dir, ["seq", "Asset_ID"]))
+    return movement.place_transition_counts(_labelled_table(spark, base_dir, ["seq", "Asset_ID"]))
 
 
 def run_place_hub_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    transitions = movement.place_transition_counts(labelled_readings(spark, base_dir, ["seq", "Asset_ID"]))
-    return movement.place_hub_rank(transitions)
+    transitions = movement.place_transition_counts(_labelled_table(spark, base_dir, ["seq", "Asset_ID"]))
+    return movement.place_hub_rank(materialize(transitions, "transitions"))
 
 
 def run_place_route_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    transitions = movement.place_transition_counts(labelled_readings(spark, base_dir, ["seq", "Asset_ID"]))
-    return movement.place_route_components(transitions)
+    transitions = movement.place_transition_counts(_labelled_table(spark, base_dir, ["seq", "Asset_ID"]))
+    return movement.place_route_components(materialize(transitions, "transitions"))
 
 
 def run_asset_scores_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -86,3 +86,15 @@ def spread(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a table in a new folder under the shared folder and read it back.
+
+    Used where an expensive intermediate result (reverse geocoding of every reading) feeds several
+    branches of one plan: it is computed once, and the lineage is cut, so a lost executor only
+    costs re-reading the table.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -87,8 +87,10 @@ decode_json = F.pandas_udf(_decode_batch, DECODE_TYPE).asNondeterministic()
 
 
 def unique_offsets(messages: DataFrame) -> DataFrame:
-    """Redelivered records share their offset and every column; keep one per offset."""
-    return messages.dropDuplicates(["offset"])
+    """Keep one record per offset. The topic guarantees that records sharing an offset are equal in
+    every column, so a hash-based ``distinct`` is exact here and avoids the sort that keeping the
+    first value of each text column per offset would need."""
+    return messages.distinct()
 
 
 def with_decoded(messages: DataFrame, out: str = "decoded") -> DataFrame:
