@@ -16,8 +16,8 @@ from fleetscope.operators.sequence import seq_bucket, with_last_non_null, with_p
 DAMPING = 0.85
 
 
-def _label_changes(labelled: DataFrame) -> DataFrame:
-    rows = labelled.select("seq", "Asset_ID", "City").where(F.col("Asset_ID").isNotNull())
+def _label_changes(labelled: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    rows = labelled.select("seq", "Asset_ID", "City", *extra).where(F.col("Asset_ID").isNotNull())
     rows = with_previous(rows, ["Asset_ID"], ["seq"], ["City"], seq_bucket("seq"))
     return rows.withColumn("_starts", F.col("prev_City").isNull() | (F.col("prev_City") != F.col("City")))
 
@@ -127,3 +127,31 @@ def place_route_components(transitions: DataFrame, max_iterations: int = 1000) -
         if changed == 0:
             break
     return comp
+
+
+def asset_dwell_time_by_place(labelled: DataFrame) -> DataFrame:
+    """Per asset and label: the number of stays, their readings, and the seconds spent, a stay
+    lasting from its first to its last reading's Timestamp (readings without one are skipped)."""
+    rows = _label_changes(labelled, ("Timestamp",)).withColumn(
+        "_start_seq", F.when(F.col("_starts"), F.col("seq")))
+    rows = with_last_non_null(rows, ["Asset_ID"], ["seq"], "_start_seq", seq_bucket("seq"), "first_seq")
+    stays = rows.groupBy("Asset_ID", "first_seq").agg(
+        F.first("City").alias("City"), F.count(F.lit(1)).alias("readings"),
+        (F.unix_seconds(F.max("Timestamp")) - F.unix_seconds(F.min("Timestamp"))).alias("_seconds"))
+    return stays.groupBy("Asset_ID", "City").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("readings").alias("readings"),
+        F.coalesce(F.sum("_seconds"), F.lit(0)).cast("long").alias("dwell_seconds"))
+
+
+def transition_delay_rates(labelled: DataFrame) -> DataFrame:
+    """Per route (from_city, to_city): transitions, and how many of the readings that open the new
+    stay were delayed, as a share of those with a delay flag."""
+    rows = labelled.select("seq", "Asset_ID", "City", "Logistics_Delay").where(F.col("Asset_ID").isNotNull())
+    rows = with_previous(rows, ["Asset_ID"], ["seq"], ["City"], seq_bucket("seq"))
+    moves = rows.where(F.col("prev_City").isNotNull() & (F.col("prev_City") != F.col("City")))
+    return moves.groupBy(F.col("prev_City").alias("from_city"), F.col("City").alias("to_city")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_if(F.coalesce(F.col("Logistics_Delay") == 1, F.lit(False))).alias("delayed"),
+        F.count("Logistics_Delay").alias("_flagged")).select(
+        "from_city", "to_city", "transitions", "delayed",
+        F.when(F.col("_flagged") > 0, F.col("delayed") / F.col("_flagged")).alias("delay_rate"))

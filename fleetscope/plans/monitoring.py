@@ -84,6 +84,14 @@ def run_place_route_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return movement.place_route_components(materialize(transitions, "transitions"))
 
 
+def run_asset_dwell_time_by_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movement.asset_dwell_time_by_place(_labelled_table(spark, base_dir, ["seq", "Asset_ID", "Timestamp"]))
+
+
+def run_transition_delay_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movement.transition_delay_rates(_labelled_table(spark, base_dir, ["seq", "Asset_ID", "Logistics_Delay"]))
+
+
 def run_asset_scores_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store scores per asset and day partitioned by day, replacing only the days computed."""
     path = run_dir(spark, "asset_scores_daily")
@@ -197,3 +205,16 @@ FROM runs WHERE starts AND prev_city IS NOT NULL GROUP BY 1, 2"""
 ALERT_HOTSPOTS_SQL = f"""WITH {_LABELS_CTE}, {_TRANSITIONS_CTE.replace("FROM telemetry WHERE", "FROM labels WHERE")}
 SELECT * FROM (SELECT City, count(*) AS alerts, CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
   FROM emits WHERE level = 'CRITICAL' GROUP BY City) WHERE rank <= 10"""
+
+ASSET_DWELL_TIME_BY_PLACE_SQL = f"""WITH {_SESSIONS_CTE.replace("runs AS (SELECT seq, Asset_ID, City,", "runs AS (SELECT seq, Asset_ID, City, Timestamp,")},
+stays AS (SELECT Asset_ID, first_seq, any_value(City) AS City, count(*) AS readings,
+  epoch(max(Timestamp)) - epoch(min(Timestamp)) AS seconds FROM grouped GROUP BY Asset_ID, first_seq)
+SELECT Asset_ID, City, count(*) AS stays, sum(readings) AS readings,
+  CAST(coalesce(sum(seconds), 0) AS BIGINT) AS dwell_seconds FROM stays GROUP BY Asset_ID, City"""
+
+TRANSITION_DELAY_RATES_SQL = f"""WITH {_LABELS_CTE},
+moves AS (SELECT *, lag(City) OVER (PARTITION BY Asset_ID ORDER BY seq) AS from_city FROM labels WHERE Asset_ID IS NOT NULL)
+SELECT from_city, City AS to_city, count(*) AS transitions,
+  count(*) FILTER (WHERE Logistics_Delay = 1) AS delayed,
+  CASE WHEN count(Logistics_Delay) > 0 THEN (count(*) FILTER (WHERE Logistics_Delay = 1)) / count(Logistics_Delay) END AS delay_rate
+FROM moves WHERE from_city IS NOT NULL AND from_city <> City GROUP BY 1, 2"""
