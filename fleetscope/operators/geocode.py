@@ -89,9 +89,19 @@ def _cells_for_join(grid: Grid, places: DataFrame, broadcast_limit: int) -> Data
     return F.broadcast(cells) if entries <= broadcast_limit else cells
 
 
+def stored_cells(places: DataFrame, max_km: float = DEFAULT_MAX_KM,
+                 broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """The gazetteer's cell table built once and stored, for jobs that look up many batches."""
+    from fleetscope.session import materialize
+    cells = materialize(Grid(max_km).place_cells(places), "place_cells")
+    entries = cells.select(F.coalesce(F.sum(F.size("candidates")), F.lit(0))).first()[0]
+    return F.broadcast(cells) if entries <= broadcast_limit else cells
+
+
 def attach_nearest(readings: DataFrame, places: DataFrame, max_km: float = DEFAULT_MAX_KM,
                    lat_col: str = "Latitude", lon_col: str = "Longitude",
-                   broadcast_limit: int = BROADCAST_LIMIT, out: str = "nearest") -> DataFrame:
+                   broadcast_limit: int = BROADCAST_LIMIT, out: str = "nearest",
+                   cells: DataFrame | None = None) -> DataFrame:
     """Add struct column ``out`` (place_id, distance_km, city, town, village, county) for the
     nearest place within ``max_km`` of each row's valid coordinates; null when none or invalid."""
     grid = Grid(max_km)
@@ -100,7 +110,8 @@ def attach_nearest(readings: DataFrame, places: DataFrame, max_km: float = DEFAU
     keyed = spread(readings).withColumn("_valid", valid) \
         .withColumn("cell_lat", F.when(F.col("_valid"), grid.lat_index(lat))) \
         .withColumn("cell_lon", F.when(F.col("_valid"), grid.lon_index(lon)))
-    cells = _cells_for_join(grid, places, broadcast_limit)
+    if cells is None:
+        cells = _cells_for_join(grid, places, broadcast_limit)
     joined = keyed.join(cells, ["cell_lat", "cell_lon"], "left")
     lat_r, cos_lat = F.radians(lat), F.cos(F.radians(lat))
     lon_r = F.radians(lon)
