@@ -116,10 +116,3 @@ def with_python_float_text(df, value: str, out: str):
     staged = df.withColumn("_java_text", _shortest_text(F.col(value), F.col(value).cast("string")))
     return staged.withColumn(out, _python_notation(F.col(value), F.col("_java_text"))).drop("_java_text")
 
-
-def half_away_round(x, places: int = 2) -> Column:
-    """Round half away from zero, on the shortest decimal text of the double (Spark's ``round``).
-
-    For means of values with few decimals this equals rounding the exact mean.
-    """
-    return F.round(_col(x), places)

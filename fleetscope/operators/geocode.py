@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.geo import EARTH_RADIUS_KM, angular_radius_deg, haversine_km, valid_coordinates
+from fleetscope.functions.geo import EARTH_RADIUS_KM, angular_radius_deg, valid_coordinates
 from fleetscope.functions.numeric import round_half_even_exact
 from fleetscope.functions.text import first_name, is_ascii
 from fleetscope.session import spread

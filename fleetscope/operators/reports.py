@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.text import utc_date
-from fleetscope.operators.ranking import global_rank, top_ranked, top_ranked_per_group
+from fleetscope.operators.ranking import global_rank, top_ranked
 
 # The reason text the producers write when a delay has no reason; compared exactly.
 NO_REASON = "None"
