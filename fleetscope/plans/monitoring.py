@@ -101,7 +101,7 @@ def run_asset_scores_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         "Asset_ID", "day", "readings", "avg_utilization_score", "total_delay_count")
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each job returns.
+# Expected-rows SQL (DuckDB, over views named after the tables) stating what each job returns.
 
 _TRANSITIONS_CTE = """flags AS (
   SELECT *, coalesce(Traffic_Status = 'Heavy' AND Shipment_Status = 'In Transit', false) AS critical

@@ -135,7 +135,7 @@ def run_approx_top_delay_reasons(spark: SparkSession, base_dir: str) -> DataFram
     return approx_top(reports.qualifying_reasons(read_telemetry(spark, base_dir)), "Logistics_Delay_Reason")
 
 
-# Reference SQL (DuckDB, over views named after the tables) stating what each report returns.
+# Expected-rows SQL (DuckDB, over views named after the tables) stating what each report returns.
 
 VALID_COORDINATES_SQL = """coalesce(Latitude IS NOT NULL AND Longitude IS NOT NULL AND NOT isnan(Latitude)
   AND NOT isnan(Longitude) AND Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180, false)"""

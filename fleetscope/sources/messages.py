@@ -1,6 +1,6 @@
 """Wire messages: decode JSON telemetry records, reject the ones that cannot be keyed.
 
-Spark's JSON functions are lenient where the wire contract is strict: they accept text after the
+Spark's JSON functions are lenient where the wire format is strict: they accept text after the
 object and rewrite numbers (``1e2`` becomes ``100.0``). Decoding therefore runs Python's standard
 JSON parser in an Arrow-batched pandas UDF, one call per batch of records, keeping each number's
 text exactly as written. Everything around it (deduplication, filtering, keying) stays in Spark.

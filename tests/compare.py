@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result as multisets of rows."""
+"""Compare a Spark result with the rows DuckDB returns for expected-rows SQL as multisets of rows."""
 
 import math
 
