@@ -49,3 +49,16 @@ def test_bucketed_scans_match_pandas(spark):
             filled = vs[i] if vs[i] is not None else filled
             assert last[s] == filled
             assert pos[s] == i + 1
+
+
+def test_time_bucketed_previous_matches_pandas(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice(["hot", "hot", "a"]), 1_700_000_000 + rng.randint(0, 5000)) for i in range(500)]
+    df = spark.createDataFrame(rows, "seq long, k string, t long").withColumn("ts", F.timestamp_seconds("t"))
+    got = {r.seq: r.prev_seq for r in sequence.with_previous(
+        df, ["k"], ["ts", "seq"], ["seq"], sequence.time_bucket("ts", seconds=90)).collect()}
+    pdf = pd.DataFrame(rows, columns=["seq", "k", "t"]).sort_values(["k", "t", "seq"])
+    for _, g in pdf.groupby("k"):
+        seqs = list(g.seq)
+        for i, s in enumerate(seqs):
+            assert got[s] == (seqs[i - 1] if i > 0 else None)
