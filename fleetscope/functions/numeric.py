@@ -13,25 +13,38 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _round_scaled(x: Column, s: float) -> Column:
+    """rint of x * s from the exact product: Dekker's splitting recovers the product's rounding
+    error, and a product landing on a half moves toward the side that error points to."""
+    p = x * F.lit(s)
+    c = x * F.lit(_SPLITTER)
+    hi = c - (c - x)
+    err = (hi * F.lit(s) - p) + (x - hi) * F.lit(s)
+    r = F.rint(p)
+    on_half = F.abs(p - r) == F.lit(0.5)
+    return F.when(on_half & (err != 0), p + F.lit(0.5) * F.signum(err)).otherwise(r)
+
+
 def round_half_even_exact(x, places: int = 2) -> Column:
     """Round a double to ``places`` decimals from its exact binary value, ties to even.
 
     This is how Python's ``round`` behaves (2.675 gives 2.67, 0.125 gives 0.12), unlike Spark's
-    ``round``/``bround``, which round the shortest decimal text. The product ``x * 10**places`` is
-    computed with its exact rounding error (Dekker's splitting); a product that lands on a half
-    is moved toward the side its error points to, every other value goes through ``rint``.
+    ``round``/``bround``, which round the shortest decimal text. Doubles of 2**52 and above are
+    integers and come back unchanged; below that, where the scaled value would pass 2**53, only
+    the fraction is scaled and rounded.
     """
     x = _col(x)
     s = float(10 ** places)
-    p = x * F.lit(s)
-    c = x * F.lit(_SPLITTER)
-    hi = c - (c - x)
-    err = (hi * F.lit(s) - p) + (x - hi) * F.lit(s)
-    r = F.rint(p)
-    on_half = F.abs(p - r) == F.lit(0.5)
-    rounded = F.when(on_half & (err != 0), p + F.lit(0.5) * F.signum(err)).otherwise(r)
+    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("double")
+    small = _round_scaled(x, s) / F.lit(s)
+    split = whole + _round_scaled(x - whole, s) / F.lit(s)
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    return F.when(x.isNull(), F.lit(None).cast("double")).when(finite, rounded / F.lit(s)).otherwise(x)
+    return (
+        F.when(x.isNull(), F.lit(None).cast("double"))
+        .when(~finite | (F.abs(x) >= F.lit(2.0 ** 52)), x)
+        .when(F.abs(x) * F.lit(s) >= F.lit(2.0 ** 52), split)
+        .otherwise(small)
+    )
 
 
 # Text accepted as a number the way Python's float() accepts it: optional surrounding white space,

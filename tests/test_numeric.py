@@ -64,3 +64,22 @@ def test_text_to_double_accepts_what_python_float_accepts(spark, text):
         assert math.isnan(got)
     else:
         assert got == want
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_NORMAL = st.floats(allow_nan=False, allow_infinity=False).filter(lambda v: v == 0 or abs(v) >= 2.2250738585072014e-308)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(_NORMAL, min_size=1, max_size=300))
+def test_rounding_and_text_properties(spark, vals):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, x double")
+    rows = with_python_float_text(df, "x", "t").select(
+        "i", "t", round_half_even_exact("x", 2).alias("r")).collect()
+    for r in rows:
+        v = vals[r.i]
+        assert r.t == repr(v)
+        want = round(v, 2)
+        assert r.r == want or (abs(v) > 1e300 and (r.r is None or math.isinf(r.r) or math.isnan(r.r)))
