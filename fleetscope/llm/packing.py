@@ -73,7 +73,7 @@ def _fullest(sizes: list[int], left: list[int], capacity: int) -> list[int]:
     return pattern
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: int = 96, small: float = 0.1) -> list[Places]:
+def plan_packing(counts: dict[int, int], capacity: int, groups: int = 400, small: float = 0.2) -> list[Places]:
     """Places for ``counts[length]`` documents of each length, none above ``capacity``.
 
     Lengths up to ``small`` times the capacity count as small.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import language_model, merkle, mixing, packing, quality, shards, tokens, toxicity
+from . import language_model, merkle, mixing, packing, personal_data, quality, shards, tokens, toxicity
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +69,15 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find personal data in all documents; a row for each, with counts and digests of its spans."""
+    found = materialize(personal_data.find_candidates(documents(spark, base_dir)).select("doc_id", "candidates"), "personal-data")
+    spans = personal_data.accept_spans(found, personal_data.fit_spans(found))
+    kinds = F.array(*(F.lit(k) for k in personal_data.KINDS))
+    written = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    base = F.filter("candidates", lambda s: s["base"])
+    return spans.select("doc_id", *(F.size(F.filter(base, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
+                                    for n, kind in enumerate(personal_data.KINDS)),
+                        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("candidates")).alias("spans"))
