@@ -99,6 +99,16 @@ def _gather(batches: Iterator[pa.RecordBatch], columns: int = 1) -> tuple[int, n
     return bucket, keys, counts
 
 
+def _gather_rows(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """All keys and values of a partition's packed rows, as they are."""
+    keys, values = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for _, n, k, c in zip(*(column.to_pylist() for column in batch.columns)):
+            keys.append(_unpack(k, n))
+            values.append(np.frombuffer(pa.decompress(c, n * 8, codec="zstd", asbytes=True), np.int64))
+    return np.concatenate(keys), np.concatenate(values)
+
+
 def _record(bucket: int, *arrays: np.ndarray) -> pa.RecordBatch:
     """A file's only record: bucket and size as 64-bit integers, then the arrays one after the other."""
     head = np.array([bucket, len(arrays[0])], np.int64).tobytes()
