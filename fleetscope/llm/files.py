@@ -90,3 +90,10 @@ class Lookup:
             hit[mine] = good
             values[mine[good]] = rows[at[good]]
         return hit, values
+
+    def all_of(self, id_: int) -> np.ndarray:
+        """The values of every entry with an id."""
+        if id_ % self.buckets not in self.files:
+            return np.zeros((0, self.width), np.uint8)
+        keys, rows = self.files[id_ % self.buckets]
+        return rows[np.searchsorted(keys, id_):np.searchsorted(keys, id_, side="right")]

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import language_model, merkle, mixing, packing, personal_data, quality, shards, tokens, toxicity
+from . import (language_model, merkle, mixing, packing, personal_data, quality, repeats, shards,
+               similarity_join, tokens, toxicity)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +82,13 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return spans.select("doc_id", *(F.size(F.filter(base, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
                                     for n, kind in enumerate(personal_data.KINDS)),
                         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("candidates")).alias("spans"))
+
+
+def similar_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents whose sets of three-word runs are 90 % alike."""
+    return similarity_join.similar_documents(documents(spark, base_dir), size=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove every 400-byte passage that occurs elsewhere too from all documents."""
+    return repeats.remove_repeats(documents(spark, base_dir)).drop("kept")

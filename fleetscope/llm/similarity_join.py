@@ -275,3 +275,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         result = result.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node"))
     return result.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
 
+
+
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of connected documents, the one with the lowest id stays.
+
+    All columns are kept. Rows that share an id stay or go together, and so do rows without an id, which stay.
+    """
+    dropped = similar_documents(docs, size, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct()
+    path = f"{run_dir(docs.sparkSession, 'similar')}/dropped"
+    write_lookup(dropped.withColumn("value", F.lit(b"")), path)
+    folder = mapped_folder(docs, path)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gone = Lookup(folder())
+        for batch in batches:
+            ids = batch.column("doc_id")
+            found = gone.find(ids.fill_null(-1).to_numpy())[0] & ids.is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(~found))
+
+    return docs.mapInArrow(keep, docs.schema)
