@@ -23,7 +23,7 @@ from .files import part_files, write_records
 from .permutation import permute
 from .tokens import END, encoder
 
-_ZSTD = {"codec": "zstd", "asbytes": True}
+_ZSTD_LEVEL = 5
 
 
 class Shards(NamedTuple):
@@ -101,6 +101,7 @@ def write_shards(docs: DataFrame, vocabulary: str, length: int = 2048, per_shard
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Gather a task's sequences by shard and compress them together, which packs them much tighter."""
+        codec = pa.Codec("zstd", compression_level=_ZSTD_LEVEL)
         for batch in batches:
             at = slots(batch.column("part").to_pylist(), batch.column("number").to_numpy())
             order = np.argsort(at, kind="stable")
@@ -110,7 +111,7 @@ def write_shards(docs: DataFrame, vocabulary: str, length: int = 2048, per_shard
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(shard[a]) for a in cuts[:-1]], pa.int32()),
                  pa.array([at[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                 pa.array([pa.compress(b"".join(ids[a:b]), **_ZSTD) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                 pa.array([codec.compress(b"".join(ids[a:b]), asbytes=True) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
                 ["shard", "slots", "data"])
 
     def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +119,7 @@ def write_shards(docs: DataFrame, vocabulary: str, length: int = 2048, per_shard
         for batch in batches:
             for where, data in zip(batch.column("slots").to_pylist(), batch.column("data").to_pylist()):
                 where = np.frombuffer(where, np.int64)
-                data = pa.decompress(data, len(where) * width, **_ZSTD)
+                data = pa.decompress(data, len(where) * width, codec="zstd", asbytes=True)
                 found += [(int(s), data[k * width:(k + 1) * width]) for k, s in enumerate(where)]
         found.sort()
         for k in range(0, len(found), 1024):
