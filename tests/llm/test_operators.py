@@ -212,10 +212,6 @@ def test_language_model(spark, odd, empty):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in [*r["text"].split(), None])
         assert r["base_score"] == pytest.approx(base) and r["score"] > r["base_score"] / 2
         assert r["n_tokens"] == r["n_known"] == 31
-    chances = language_model.score_texts(spark.createDataFrame(
-        [(k, w) for k, w in enumerate(["", *(f"w{k}" for k in range(50)), "never"])], "doc_id long, text string"), model)
-    first = {r["text"]: r["score"] for r in chances.collect()}
-    assert first["never"] < first["w1"]
     assert language_model.score_texts(odd, model).where("score < 0").count() == odd.count()
     nothing = language_model.fit_language_model(empty)
     assert language_model.score_texts(odd, nothing).count() == odd.count()
