@@ -3,7 +3,7 @@
 Stays (sessions) are maximal runs of one asset's consecutive readings, in seq order, with the same
 label. The transition network has an edge for every change of label between consecutive readings
 of an asset. Hub scores are weighted PageRank and route networks are connected components, both
-computed by iterating joins and aggregations with lineage cut by reliable checkpoints.
+computed by iterating joins and aggregations over written tables.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.operators.components import connected_components
 from fleetscope.operators.sequence import seq_bucket, with_last_non_null, with_previous
 
 DAMPING = 0.85
@@ -37,15 +38,8 @@ def place_transition_counts(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    from fleetscope.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def place_hub_rank(transitions: DataFrame, damping: float = DAMPING, relative_error: float = 1e-5,
-                   max_iterations: int = 2000, unroll: int = 10, work_dir: str | None = None,
-                   broadcast_nodes: int = 0) -> DataFrame:
+                   unroll: int = 10, work_dir: str | None = None) -> DataFrame:
     """Weighted PageRank with the mass of nodes without outgoing edges spread evenly; scores sum
     to 1.
 
@@ -54,10 +48,8 @@ def place_hub_rank(transitions: DataFrame, damping: float = DAMPING, relative_er
     "Deeper Inside PageRank", 2004). Each step of that iteration is one join and one aggregation and
     needs no global sum, so ``unroll`` steps form one linear plan, written as a table to cut the
     lineage. Iteration stops once the last step's largest change bounds the remaining error below
-    ``relative_error`` of the smallest possible score.
-
-    With ``broadcast_nodes`` above the node count the ranks are broadcast to the edges each step,
-    which saves shuffling a large edge table at the cost of one small job per step.
+    ``relative_error`` of the smallest possible score. Every step shrinks the change by at least the
+    damping factor, so the number of steps does not grow with the network.
     """
     from fleetscope.session import run_dir
     spark = transitions.sparkSession
@@ -81,15 +73,13 @@ def place_hub_rank(transitions: DataFrame, damping: float = DAMPING, relative_er
 
     def step(y: DataFrame) -> DataFrame:
         ranks = y.select(F.col("City").alias("src"), "y")
-        # the node count was measured above, so the ranks are broadcast only below a known size
-        ranks = F.broadcast(ranks) if n <= broadcast_nodes else ranks
         flow = edges.join(ranks, "src").select(F.col("dst").alias("City"), (F.col("y") * F.col("p")).alias("_in"))
         return flow.unionByName(zeros).groupBy("City").agg(
             (F.lit(base) + F.lit(damping) * F.sum("_in")).alias("y"))
 
     y = nodes.select("City", F.lit(1.0 / n).alias("y"))
-    done, block = 0, 0
-    while done < max_iterations:
+    block = 0
+    while True:
         current = y
         for _ in range(unroll - 1):
             current = step(current)
@@ -97,7 +87,6 @@ def place_hub_rank(transitions: DataFrame, damping: float = DAMPING, relative_er
         path = f"{work}/y-{block}"
         last.write.mode("overwrite").parquet(path)
         y = spark.read.parquet(path)
-        done += unroll
         block += 1
         delta = y.agg(F.max(F.abs(F.col("y") - F.col("_prev")))).first()[0]
         y = y.select("City", "y")
@@ -109,24 +98,11 @@ def place_hub_rank(transitions: DataFrame, damping: float = DAMPING, relative_er
         "City", (F.col("y") / F.col("_t")).alias("score"))
 
 
-def place_route_components(transitions: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def place_route_components(transitions: DataFrame) -> DataFrame:
     """Connected components of the undirected transition graph; each label gets the smallest label
-    (code-point order) of its component, by iterated min-label propagation."""
-    pairs = transitions.select(F.col("from_city").alias("a"), F.col("to_city").alias("b"))
-    edges = _checkpointed(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    comp = _checkpointed(edges.select(F.col("a").alias("City")).distinct().withColumn("component", F.col("City")))
-    for _ in range(max_iterations):
-        offered = edges.join(comp.select(F.col("City").alias("b"), F.col("component").alias("_c")), "b") \
-            .groupBy(F.col("a").alias("City")).agg(F.min("_c").alias("_best"))
-        updated = comp.join(offered, "City", "left").select(
-            "City", F.least(F.col("component"), F.coalesce(F.col("_best"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("_best"), F.col("component")) < F.col("component")).alias("_changed"))
-        updated = _checkpointed(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        comp = updated.drop("_changed")
-        if changed == 0:
-            break
-    return comp
+    (code-point order) of its component."""
+    edges = transitions.select(F.col("from_city").alias("a"), F.col("to_city").alias("b"))
+    return connected_components(edges).select(F.col("node").alias("City"), "component")
 
 
 def asset_dwell_time_by_place(labelled: DataFrame) -> DataFrame:

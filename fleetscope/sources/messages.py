@@ -9,6 +9,7 @@ text exactly as written. Everything around it (deduplication, filtering, keying)
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,6 +40,10 @@ def _reject_constant(name):
 _WS = " \t\n\r"
 
 
+# An escape can name half of a surrogate pair, which is no character and cannot be stored as UTF-8.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _decoder() -> json.JSONDecoder:
     return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 
@@ -63,7 +68,7 @@ def decode_one(value, decoder: json.JSONDecoder | None = None):
     fields = {}
     for name in MESSAGE_FIELDS:
         v = obj.get(name)
-        fields[name] = str(v) if isinstance(v, str) else None
+        fields[name] = _LONE_SURROGATE.sub("\ufffd", v) if isinstance(v, str) else None
     return None, fields
 
 

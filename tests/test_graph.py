@@ -33,3 +33,10 @@ def test_components_smallest_label(spark):
     df = spark.createDataFrame(EDGES, "from_city string, to_city string, transitions long")
     got = {r.City: r.component for r in movement.place_route_components(df).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "e", "g": "e", "Ä": "h", "h": "h"}
+
+
+def test_components_of_a_long_chain(spark):
+    rows = [(f"n{k:04d}", f"n{k + 1:04d}", 1) for k in range(5000)]
+    df = spark.createDataFrame(rows, "from_city string, to_city string, transitions long")
+    got = movement.place_route_components(df).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [("n0000", 5001)]

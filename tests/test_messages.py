@@ -11,6 +11,9 @@ CASES = [
     ('{"Asset_ID": "c", "Waiting_Time": true, "Latitude": [1], "Longitude": {"a": 1}, "Remarks": null}', None,
      {"Asset_ID": "c", "Waiting_Time": None, "Latitude": None, "Longitude": None, "Remarks": None}),
     ('{"Asset_ID": " x ", "Remarks": "ünï \\u00e9"}', None, {"Asset_ID": " x ", "Remarks": "ünï é"}),
+    # made up: half of a surrogate pair, and a whole pair
+    ('{"Asset_ID": "s", "Remarks": "a\\ud83d b"}', None, {"Asset_ID": "s", "Remarks": "a\ufffd b"}),
+    ('{"Asset_ID": "p", "Remarks": "\\ud83d\\ude00"}', None, {"Asset_ID": "p", "Remarks": "\U0001f600"}),
     (None, "null_value", None),
     ("", "not_json", None), ("{bad", "not_json", None), ("{'Asset_ID': 'a'}", "not_json", None),
     ('{"Asset_ID": "a"} x', "not_json", None), ('{"Asset_ID": "a", "Waiting_Time": NaN}', "not_json", None),
