@@ -33,6 +33,8 @@ WIRE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+TOPIC_SCHEMA = T.StructType([*WIRE_SCHEMA.fields, T.StructField("partition", T.IntegerType())])
+
 DECODED_SCHEMA = T.StructType(
     [T.StructField("offset", T.LongType()), T.StructField("arrival_ts", T.TimestampType()),
      T.StructField("timestamp_ms", T.LongType())]
