@@ -82,7 +82,7 @@ def delay_reason_share(telemetry: DataFrame) -> DataFrame:
         F.when(F.col("Logistics_Delay_Reason") == NO_REASON, F.lit(None).cast("string"))
         .otherwise(F.col("Logistics_Delay_Reason")).alias("Logistics_Delay_Reason"))
     counts = delayed.groupBy("Logistics_Delay_Reason").count()
-    total = delayed.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(0))
+    total = counts.agg(F.sum("count").alias("_total")).withColumn("_k", F.lit(0))
     # ``total`` is one row, a proven bound for the broadcast.
     return (counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
             .select("Logistics_Delay_Reason", "count",

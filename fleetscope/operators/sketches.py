@@ -1,53 +1,19 @@
-"""Heavy hitters with bounded count error (mergeable Misra-Gries summaries).
-
-Every task summarises its share of the values in at most ``k`` counters (exact counts of the
-partition, then reduced by the (k+1)-th largest count), so at most ``k`` rows per task cross the
-shuffle whatever the number of distinct values. The merged summary under-counts each value by at
-most N / (k + 1), N being the number of values summarised (Agarwal et al., "Mergeable
-Summaries", 2012).
-"""
+"""Heavy hitters with bounded count error, by Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_COUNTERS = 200
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    counts = counts.sort_values(ascending=False, kind="mergesort")
-    cut = counts.iloc[k]
-    kept = counts.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for pdf in batches:
-            counts = pdf["item"].value_counts(dropna=True)
-            total = counts if total is None else total.add(counts, fill_value=0)
-            total = _reduce(total.astype("int64"), k)
-        if total is not None and len(total):
-            yield pd.DataFrame({"item": total.index.astype(object), "n": total.to_numpy(dtype="int64")})
-    return summarise
-
+TRACKED = 10_000
 
-def heavy_hitters(values: DataFrame, column: str, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """(item, count_estimate) for the values that survive the merged summary."""
-    items = values.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    partial = items.mapInPandas(_summaries(k), "item string, n long")
-    return partial.groupBy("item").agg(F.sum("n").alias("count_estimate"))
 
+def approx_top(values: DataFrame, column: str, top: int = 5, tracked: int = TRACKED) -> DataFrame:
+    """The ``top`` most frequent values of a column and their estimated counts; nulls are left out.
 
-def approx_top(values: DataFrame, column: str, top: int = 5, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The ``top`` items by estimated count, ties by item text."""
-    return (heavy_hitters(values, column, k)
-            .orderBy(F.col("count_estimate").desc(), F.col("item").asc()).limit(top)
-            .select(F.col("item").alias(column), "count_estimate"))
+    A task keeps at most ``tracked`` values, whatever their number. With no more distinct values than
+    that, the counts are exact; beyond, they err by a small multiple of the row count over ``tracked``.
+    """
+    best = F.call_function("approx_top_k", F.col(column), F.lit(top), F.lit(tracked))
+    return (values.where(F.col(column).isNotNull()).agg(F.explode(best).alias("found"))
+            .select(F.col("found.item").alias(column), F.col("found.count").alias("count_estimate")))

@@ -81,3 +81,9 @@ def test_heavy_hitters_bounds(spark, sf01):
     for reason, c in exact.items():
         if c > c5 + 0.02 * n:
             assert reason in got
+
+
+def test_heavy_hitters_of_equally_frequent_values(spark):
+    got = sketches.approx_top(spark.range(1000).selectExpr("concat('reason ', id) as reason"), "reason").collect()
+    assert len({r.reason for r in got}) == 5 and {r.count_estimate for r in got} == {1}
+    assert sketches.approx_top(spark.createDataFrame([(None,)], "reason string"), "reason").collect() == []
