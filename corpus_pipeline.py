@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    found = personal_data.find_candidates(docs, "_spans")
+    found = materialize(personal_data.find_candidates(docs, "_spans"), "personal-data")
     classifier = personal_data.fit_spans(found, "_spans")
     redacted = personal_data.redact(personal_data.accept_spans(found, classifier, "_spans"), "_spans")
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
