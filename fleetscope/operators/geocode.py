@@ -107,7 +107,7 @@ def attach_nearest(readings: DataFrame, places: DataFrame, max_km: float = DEFAU
     grid = Grid(max_km)
     lat, lon = F.col(lat_col), F.col(lon_col)
     valid = valid_coordinates(lat, lon)
-    keyed = spread(readings).withColumn("_valid", valid) \
+    keyed = readings.withColumn("_valid", valid) \
         .withColumn("cell_lat", F.when(F.col("_valid"), grid.lat_index(lat))) \
         .withColumn("cell_lon", F.when(F.col("_valid"), grid.lon_index(lon)))
     if cells is None:
@@ -170,7 +170,7 @@ def city_label(nearest: Column, lat, lon) -> Column:
 def label_readings(telemetry: DataFrame, places: DataFrame, max_km: float = DEFAULT_MAX_KM,
                    keep_nearest: bool = False) -> DataFrame:
     """Every reading with its ``City`` label (never null); the row's other columns are kept."""
-    with_nearest = attach_nearest(telemetry, places, max_km)
+    with_nearest = attach_nearest(spread(telemetry), places, max_km)
     labelled = with_nearest.withColumn("City", city_label(F.col("nearest"), "Latitude", "Longitude"))
     return labelled if keep_nearest else labelled.drop("nearest")
 
