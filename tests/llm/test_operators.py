@@ -215,3 +215,39 @@ def test_language_model(spark, odd, empty):
     assert language_model.score_texts(odd, model).where("score < 0").count() == odd.count()
     nothing = language_model.fit_language_model(empty)
     assert language_model.score_texts(odd, nothing).count() == odd.count()
+
+
+def kneser_ney_by_brute_force(texts):
+    """Log10 probability of a text under an interpolated modified Kneser-Ney model over three words."""
+    runs = [Counter(), Counter(), Counter()]
+    for words in ([None, *t.split(), None] for t in texts):
+        runs[2].update(zip(words, words[1:], words[2:]))
+        runs[1].update([(None, words[1])])
+    runs[1].update(t[1:] for t in runs[2])
+    runs[0].update((w,) for _, w in {*runs[1]})
+    discounts = [[0, *language_model._discounts([sum(c == k for c in r.values()) for k in (1, 2, 3, 4)])] for r in runs]
+
+    def chance(run):
+        if not run:
+            return 1 / (len(runs[0]) + 1)
+        counts, by = runs[len(run) - 1], discounts[len(run) - 1]
+        after = [c for r, c in counts.items() if r[:-1] == run[:-1]]
+        if not after:
+            return chance(run[1:])
+        kept = sum(by[min(c, 3)] for c in after)
+        return (counts[run] - by[min(counts[run], 3)] + kept * chance(run[1:])) / sum(after)
+
+    def score(text):
+        words = [None, *text.split(), None]
+        return sum(math.log10(chance(tuple(words[max(k - 2, 0):k + 1]))) for k in range(1, len(words)))
+    return score
+
+
+def test_language_model_equals_brute_force(spark):
+    rng = np.random.default_rng(4)  # made-up texts, some without words, and one word in most pairs
+    texts = [" ".join("the" if a < 4 else f"w{int(a * a) // 9}" for a in rng.integers(0, 16, n)) for n in rng.integers(0, 30, 90)]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.fit_language_model(data.where("doc_id < 60"))
+    want = kneser_ney_by_brute_force(texts[:60])
+    got = by_id(language_model.score_texts(data, model))
+    assert [got[k]["score"] for k in range(90)] == pytest.approx([want(t) for t in texts])
