@@ -276,22 +276,25 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     return result.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("component_id"))
 
 
-
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of connected documents, the one with the lowest id stays.
 
-    All columns are kept. Rows that share an id stay or go together, and so do rows without an id, which stay.
+    All columns are kept. Every row is a document of its own, whether its id is repeated or null; one without
+    an id stays only if no connected one has an id. Rows without words are connected to none, so they stay.
     """
-    dropped = similar_documents(docs, size, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct()
-    path = f"{run_dir(docs.sparkSession, 'similar')}/dropped"
-    write_lookup(dropped.withColumn("value", F.lit(b"")), path)
-    folder = mapped_folder(docs, path)
+    # Row numbers are stored, since a second reading could deal the rows anew.
+    rows = materialize(docs.withColumns({"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64("text")}), "rows")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_hash", "_row")
+    first = (rows.select("_row", "_hash", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+             .groupBy("component_id").agg(F.min_by("_row", order).alias("id")))
+    path = f"{run_dir(docs.sparkSession, 'similar')}/kept"
+    write_lookup(first.select("id", F.lit(b"").alias("value")), path)
+    folder, names = mapped_folder(docs, path), docs.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gone = Lookup(folder())
+        kept = Lookup(folder())
         for batch in batches:
-            ids = batch.column("doc_id")
-            found = gone.find(ids.fill_null(-1).to_numpy())[0] & ids.is_valid().to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(~found))
+            yield batch.filter(pa.array(kept.find(batch.column("_row").to_numpy())[0])).select(names)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return rows.drop("_hash").mapInArrow(keep, docs.schema)

@@ -90,6 +90,15 @@ def test_one_of_each_group_stays(odd, empty):
     assert similarity_join.keep_one_of_each(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text = {name: " ".join(f"{name}{k}" for k in range(60)) for name in "abcd"}  # made-up texts
+    rows = [(1, text["a"]), (1, text["a"]), (1, text["a"]), (2, text["a"] + " more"), (2, text["b"]), (None, text["b"]),
+            (None, text["c"]), (None, text["c"]), (None, text["d"]), (3, text["d"]), (4, None), (None, "")]
+    kept = similarity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    want = [(1, text["a"]), (2, text["b"]), (None, text["c"]), (3, text["d"]), (4, None), (None, "")]
+    assert Counter(map(tuple, kept.collect())) == Counter(want)
+
+
 def test_repeats_equal_brute_force(spark, odd, empty):
     rows = [(r["doc_id"], r["text"]) for r in odd.collect()] + [(50, "q" + "ab" * 250), (51, "é" * 300), (52, "z" * 399)]
     texts = [(t or "").encode()[:5000] for _, t in rows]
