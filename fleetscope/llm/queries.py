@@ -79,8 +79,12 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     kinds = F.array(*(F.lit(k) for k in personal_data.KINDS))
     written = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
     base = F.filter("candidates", lambda s: s["base"])
-    return spans.select("doc_id", *(F.size(F.filter(base, lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{kind}")
-                                    for n, kind in enumerate(personal_data.KINDS)),
+
+    def count(kind: str) -> Column:
+        number = personal_data.KINDS.index(kind)
+        return F.size(F.filter(base, lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    return spans.select("doc_id", *map(count, personal_data.KINDS),
                         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("candidates")).alias("spans"))
 
 
