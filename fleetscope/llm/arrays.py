@@ -88,23 +88,47 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def hash_words(chunk: Chunk, fold_case: bool = True) -> Words:
-    """Find every word of a chunk and hash its bytes, with A-Z read as a-z if ``fold_case``."""
+def find_words(chunk: Chunk, letters: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word of a chunk starts and ends; ``letters`` marks the byte values that words consist of."""
     data, offsets = chunk.data, chunk.offsets
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    word = _IS_WORD[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    word = letters[data]
     opens, closes = word.copy(), word.copy()
     opens[1:] &= ~word[:-1]
     closes[:-1] &= ~word[1:]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]  # no word goes on into the next text
     opens[cuts] = word[cuts]
     closes[cuts - 1] = word[cuts - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hash the bytes of every span, with A-Z read as a-z if ``fold_case``."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_CODE_LOWER if fold_case else _CODE)[data] * powers(_BASE, len(data)), out=sums[1:])
     inverse = powers(pow(_BASE, -1, 1 << 64), len(data))
-    return Words(mix64((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets))
+    return mix64((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def hash_words(chunk: Chunk, fold_case: bool = True) -> Words:
+    """Find every word of a chunk and hash its bytes, with A-Z read as a-z if ``fold_case``."""
+    if not len(chunk.data):
+        return Words(np.zeros(0, np.uint64), np.zeros(len(chunk.offsets), np.int64))
+    starts, ends = find_words(chunk)
+    return Words(hash_spans(chunk.data, starts, ends, fold_case), np.searchsorted(starts, chunk.offsets))
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given words laid end to end, each followed by one space, and where each begins."""
+    sizes = ends - starts
+    begins = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(sizes + 1, out=begins[1:])
+    joined = np.full(begins[-1], ord(" "), np.uint8)
+    shift = np.repeat(begins[:-1] - starts, sizes)
+    at = np.arange(len(shift)) + np.repeat(np.arange(len(starts)), sizes)  # places of all letters in ``joined``
+    joined[at] = data[at - shift]
+    return joined, begins
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from . import (language_model, merkle, mixing, packing, personal_data, quality, repeats, shards,
-               similarity_join, tokens, toxicity)
+from . import (language_model, merkle, mixing, packing, periodic, personal_data, phrases, quality, quality_rules,
+               repeats, shards, similarity_join, tokens, toxicity)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,3 +96,29 @@ def similar_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove every 400-byte passage that occurs elsewhere too from all documents."""
     return repeats.remove_repeats(documents(spark, base_dir)).drop("kept")
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for quality with a model that leaves out a fifth of the labels."""
+    docs, held_out = documents(spark, base_dir).select("doc_id", "text"), _fold(5) == 0
+    model = quality_rules.fit_quality(docs, spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out))
+    return quality_rules.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Find periodic runs of words; a row for each document with its longest run and digests of all runs
+    and of the text in which only the first period of each is left."""
+    found = periodic.collapse_runs(periodic.find_runs(docs.select("doc_id", "text")))
+    longest = F.col("longest")
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"]).alias("shortness"), r["start"].alias("start"), r["period"].alias("period"), r.alias("run")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "collapsed", "runs", F.array_min(ranked)["run"].alias("longest"), F.array_join(lines, "").alias("lines")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest["start"].alias("start"), longest["length"].alias("length"),
+        longest["period"].alias("period"), F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best, over all documents."""
+    return phrases.mine_phrases(documents(spark, base_dir))
