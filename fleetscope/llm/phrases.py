@@ -6,8 +6,10 @@ words that starts there. A chain of nodes without a branch is stored as its long
 run's count is then the flow through its node: the edges that begin with it, and the places where a piece
 of text ends, or cannot go on to be frequent, right after it.
 
-Words and pairs of words are counted first. Only runs all of whose pairs are frequent can be frequent
-themselves. Tasks know frequent pairs by a bitmap of fixed size, whose rare mistakes only cost work.
+First, words are counted by their hashes, then pairs of frequent words, and so on: a run can only be
+frequent if the shorter runs in it are. Tasks know the frequent ones of each length by a bitmap of fixed
+size. Its mistakes let some rare runs through, which only costs work, since all counts that matter are
+taken over the runs' texts in the end.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from .arrays import chunks, find_words, hash_spans, join_words, mix64
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
-FILTER_BITS = 26  # a bitmap of 8 MB, whatever the corpus
+FILTER_BITS = 26  # a bitmap of 8 MB for each length, whatever the corpus
+KEY_BITS = 40  # of a run's hash are counted; more would only make the bitmaps more precise
 SPREAD = 64  # parts in which a language's candidates are ranked before its best are
 
 _LETTERS = np.ones(256, bool)
@@ -45,7 +48,7 @@ class _Words:
         self.starts, self.ends = find_words(chunk, _LETTERS)
         self.text = np.searchsorted(chunk.offsets, self.starts, side="right") - 1
         known = {name: k for k, name in enumerate(dict.fromkeys(languages))}
-        self.names = np.array([*known, ""], object)
+        self.names = np.array([*known], object)
         self.language = np.array([known[x] for x in languages], np.int64)[self.text] if len(languages) else self.text
         salt = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in self.names], np.uint64)
         if len(self.starts):
@@ -56,9 +59,19 @@ class _Words:
         self.linked = np.zeros(len(self.starts), bool)  # to the next word
         self.linked[:-1] = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
 
-    def pairs(self) -> np.ndarray:
-        """Keys of each word with the next one; the last has none."""
-        return mix64(self.keys[:-1] * _FACTOR + self.keys[1:])
+    def known_runs(self, bitmaps: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of runs of ``size`` words whose shorter runs are all marked in ``bitmaps``, their keys, and for
+        every word the longest marked run, of fewer words, that starts there."""
+        longest, keys, at = np.zeros(len(self.keys), np.int64), self.keys, np.arange(len(self.keys))
+        for n in range(1, size):
+            known = _is_set(bitmaps[n - 1], keys)
+            at, keys = at[known], keys[known]
+            longest[at] = n
+            # one word more is possible where the next word starts such a run too
+            more = np.flatnonzero((at[1:] == at[:-1] + 1) & self.linked[at[:-1]]) if len(at) else at
+            at = at[more]
+            keys = mix64(keys[more] * _FACTOR + self.keys[at + n])
+        return at, keys, longest
 
     def phrases(self, at: np.ndarray, size: np.ndarray) -> pa.Array:
         """The texts of runs of words in small letters, joined by single spaces."""
@@ -85,7 +98,7 @@ def _map_words(docs: DataFrame, schema: str, use: Callable[[_Words], list]) -> D
 
 def _frequent_bits(keys: DataFrame) -> np.ndarray:
     """A bitmap of ``2**FILTER_BITS`` bits with those of the given keys set."""
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
+    slot = F.shiftright("key", KEY_BITS - FILTER_BITS) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for row in parts.collect():  # at most 2,048 rows of 4 KB
@@ -99,50 +112,46 @@ def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(docs: DataFrame, min_count: int, longest: int) -> tuple[DataFrame, DataFrame]:
-    """Counts of all runs of up to ``longest`` words that occur ``min_count`` times or more in a language
-    (lang, phrase, size, count), and how many words each language has (lang, n)."""
-    docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+def _frequent_runs(docs: DataFrame, min_count: int, bitmaps: list[np.ndarray]) -> np.ndarray:
+    """The bitmap of runs of one word more than the given bitmaps know."""
 
-    def word_counts(of: _Words) -> list:
-        keys, first, count = np.unique(of.keys, return_index=True, return_counts=True)
-        return [of.names[of.language[first]], keys.view(np.int64), count]
+    def count(of: _Words) -> list:
+        _, keys, _ = of.known_runs(bitmaps, len(bitmaps) + 1)
+        keys, count = np.unique(keys >> np.uint64(64 - KEY_BITS), return_counts=True)
+        return [keys.view(np.int64), count]
 
-    words = materialize(_map_words(docs, "lang string, key long, count long", word_counts)
-                        .groupBy("lang", "key").agg(F.sum("count").alias("count")), "word-counts")
-    frequent_words = _frequent_bits(words.where(F.col("count") >= min_count))
+    counts = _map_words(docs, "key long, count long", count).groupBy("key").agg(F.sum("count").alias("count"))
+    return _frequent_bits(counts.where(F.col("count") >= min_count))
 
-    def pair_counts(of: _Words) -> list:
-        known = _is_set(frequent_words, of.keys)
-        pairs = of.pairs()[of.linked[:-1] & known[:-1] & known[1:]] if len(known) else of.keys
-        keys, count = np.unique(pairs, return_counts=True)
-        return [keys.view(np.int64), count]
 
-    frequent_pairs = _frequent_bits(_map_words(docs, "key long, count long", pair_counts).groupBy("key")
-                                    .agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+def count_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
+    """Counts of all runs of up to ``longest`` words that occur ``min_count`` times or more in a language:
+    lang, phrase, size, count. The row of size 0 counts all words of its language."""
+    docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    bitmaps: list[np.ndarray] = []
+    for _ in range(longest):
+        bitmaps.append(_frequent_runs(docs, min_count, bitmaps))
 
     def edges(of: _Words) -> list:
-        known = _is_set(frequent_words, of.keys)
-        goes_on = np.zeros(len(known), bool)
-        if len(known):
-            goes_on[:-1] = of.linked[:-1] & known[:-1] & known[1:] & _is_set(frequent_pairs, of.pairs())
-        size, key, further = known.astype(np.int64), of.keys.copy(), known.copy()
-        for k in range(1, longest):
-            further[len(further) - k:] = False
-            further[:-k] &= goes_on[k - 1:-1]
-            at = np.flatnonzero(further)
-            key[at] = mix64(key[at] * _FACTOR + of.keys[at + k])
-            size[at] += 1
-        at = np.flatnonzero(known)
-        _, first, count = np.unique(key[at], return_index=True, return_counts=True)
+        _, _, size = of.known_runs(bitmaps, longest + 1)
+        at = np.flatnonzero(size)
+        key = of.keys[at]
+        for n in range(1, longest):
+            further = size[at] > n
+            key[further] = mix64(key[further] * _FACTOR + of.keys[at[further] + n])
+        _, first, count = np.unique(key, return_index=True, return_counts=True)
         at = at[first]
-        return [of.names[of.language[at]], of.phrases(at, size[at]), size[at].astype(np.int32), count]
+        words = np.bincount(of.language, minlength=len(of.names))
+        return [np.concatenate([of.names, of.names[of.language[at]]]),
+                pa.concat_arrays([pa.nulls(len(of.names), pa.string()), of.phrases(at, size[at])]),
+                np.concatenate([np.zeros(len(of.names), np.int32), size[at].astype(np.int32)]), np.concatenate([words, count])]
 
     flow = _map_words(docs, "lang string, phrase string, size int, count long", edges)
-    nodes = flow.select("lang", "phrase", "count", F.explode(F.sequence(F.lit(1), "size")).alias("size")).select(
+    shortest = F.least(F.lit(1), "size")
+    nodes = flow.select("lang", "phrase", "count", F.explode(F.sequence(shortest, "size")).alias("size")).select(
         "lang", F.expr("substring_index(phrase, ' ', size)").alias("phrase"), "size", "count")
-    counts = nodes.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    return materialize(counts, "phrase-counts"), words.groupBy("lang").agg(F.sum("count").alias("n"))
+    counts = nodes.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
+    return materialize(counts.where((F.col("count") >= min_count) | (F.col("size") == 0)), "phrase-counts")
 
 
 def _score(a: Column, parts: Column) -> Column:
@@ -158,7 +167,9 @@ def mine_phrases(docs: DataFrame, most: int = 2000, min_count: int = 30, covered
     read in small letters (A-Z only); phrases do not reach across punctuation or line ends. Null texts
     count as empty, a null ``lang`` as ``und``; repeated rows count as often as they occur.
     """
-    counts, totals = count_phrases(docs, min_count, longest)
+    counts = count_phrases(docs, min_count, longest)
+    totals = counts.where(F.col("size") == 0).select("lang", F.col("count").alias("n"))
+    counts = counts.where(F.col("size") > 0)
     candidates = counts.where(F.col("size") > 1)
 
     part = counts.select("lang", F.col("phrase").alias("part"), F.col("count").alias("of_part"))
