@@ -72,7 +72,8 @@ def decode_one(value, decoder: json.JSONDecoder | None = None):
     return None, fields
 
 
-def _decode_batch(values: pd.Series) -> pd.DataFrame:
+def decode_batch(values: pd.Series) -> pd.DataFrame:
+    """The reason for rejection, or null, and the fields of every record."""
     decoder = _decoder()
     reasons = []
     columns = {name: [] for name in MESSAGE_FIELDS}
@@ -88,7 +89,7 @@ def _decode_batch(values: pd.Series) -> pd.DataFrame:
 
 # Marked nondeterministic so the optimizer neither duplicates the decoder into pushed-down filters
 # nor moves the decode filter below a watermark: each record is decoded exactly once.
-decode_json = F.pandas_udf(_decode_batch, DECODE_TYPE).asNondeterministic()
+decode_json = F.pandas_udf(decode_batch, DECODE_TYPE).asNondeterministic()
 
 
 def unique_offsets(messages: DataFrame) -> DataFrame:
