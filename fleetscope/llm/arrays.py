@@ -15,7 +15,9 @@ import pyarrow as pa
 BLANKS = b" \t\n\x0b\x0c\r"
 # Bytes of text handled at once; temporary arrays take about 50 times as much. A longer text is
 # handled whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+# Where equal items of a chunk are counted together, larger chunks save rows in the shuffle that follows.
+COUNTED_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(BLANKS)] = False
@@ -79,6 +81,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
         stop = min(max(stop, at + 1), len(texts))
         yield Chunk(at, data[offsets[at]:offsets[stop]], offsets[at:stop + 1] - offsets[at])
         at = stop
+    pa.default_memory_pool().release_unused()  # workers stay, and would hold on to it
 
 
 class Words(NamedTuple):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import run_dir
-from .arrays import chunks, hash_words, mix64
+from .arrays import COUNTED_BYTES, chunks, hash_words, mix64
 from .files import mapped_folder, part_files, write_records
 from .positions import partition_count
 
@@ -251,7 +251,7 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     Yields the hashes, where texts start among them (after the first), the batch number's first row and rows.
     """
     for batch in batches:
-        for chunk in chunks(batch.column("text")):
+        for chunk in chunks(batch.column("text"), COUNTED_BYTES):
             words = hash_words(chunk)
             yield np.concatenate([[END_HASH], np.insert(words.hashes, words.offsets[1:], END_HASH)]), \
                 words.offsets + np.arange(len(words.offsets)), chunk.first, chunk.rows

@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import bound, running
+
 KINDS = ("email", "ip", "card", "phone")
 
 # Spans that are always reported. The look-behinds skip places inside a run of characters in which no
@@ -85,41 +87,55 @@ def _found(docs: DataFrame, kind: str, pattern: str, base: bool) -> DataFrame:
     docs = docs.withColumn(f"{name}_m", matches)
     # the text between matches tells where they are
     docs = docs.withColumn(f"{name}_p", F.when(F.size(f"{name}_m") > 0, F.split(text, pattern, -1)).otherwise(none))
-    docs = docs.withColumn(f"{name}_n", F.transform(F.arrays_zip(f"{name}_m", f"{name}_p"), lambda x: F.struct(
-        F.length(x[f"{name}_p"]).alias("gap"), F.coalesce(F.length(x[f"{name}_m"]), F.lit(0)).alias("size"))))
+    docs = docs.withColumn(f"{name}_m", _zip(match=F.col(f"{name}_m"), before=F.slice(f"{name}_p", F.lit(1), F.size(f"{name}_m"))))
+    ends = running(F.transform(f"{name}_m", lambda x: F.length(x["before"]) + F.length(x["match"])), lambda a, b: a + b, 0)
 
-    def span(match: Column, k: Column) -> Column:
-        start = F.aggregate(F.slice(f"{name}_n", 1, k), F.lit(0), lambda a, x: a + x["gap"] + x["size"]) + F.get(f"{name}_n", k)["gap"]
-        before = F.get(f"{name}_p", k)
+    def span(x: Column) -> Column:
+        match, before, end = x["of"]["match"], x["of"]["before"], x["end"]
         before = F.substring(before, F.greatest(F.length(before) - AROUND + 1, F.lit(1)), F.lit(AROUND))
         vote = lambda yes: F.when(yes, 1).otherwise(-1)
         form = _well_formed(kind, match) if base or kind in ("card", "phone") else F.lit(True)
-        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (start + F.length(match)).alias("end"),
+        return F.struct((end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
                         (form & F.lit(base)).alias("base"), vote(form).alias("form"),
                         vote(_digits(match).rlike(KNOWN[kind]) if kind == "card" else match.rlike(KNOWN[kind])).alias("known"),
                         F.when(before.rlike(NEAR[kind]), 1).when(before.rlike(AGAINST), -1).otherwise(0).alias("near"))
 
-    return docs.withColumn(name, F.transform(f"{name}_m", span)).drop(f"{name}_m", f"{name}_p", f"{name}_n")
+    return docs.withColumn(name, F.transform(_zip(of=F.col(f"{name}_m"), end=ends), span)).drop(f"{name}_m", f"{name}_p")
+
+
+def _zip(**arrays: Column) -> Column:
+    """Arrays of one length as an array of structs with the given names."""
+    return F.arrays_zip(*(a.alias(name) for name, a in arrays.items()))
 
 
-def _apart(one: Column, other: Column) -> Column:
-    return (one["end"] <= other["start"]) | (other["end"] <= one["start"])
+def _reach_before(spans: Column) -> Column:
+    """For each span, in order of start, the furthest end of those before it."""
+    ends = running(F.transform(spans, lambda s: s["end"]), F.greatest, 0)
+    return F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size(spans))
 
 
 def find_candidates(docs: DataFrame, name: str = "candidates") -> DataFrame:
     """All rows and columns of ``docs`` with an array of candidate spans and their votes.
 
     A null text has none. Candidates of the wider patterns that touch a certain span are left out. Work on
-    one text grows with its length and, for texts with very many matches, with their number squared.
+    one text hardly grows faster than its length, however many matches it has.
     """
     docs = docs.withColumn("_text", F.coalesce("text", F.lit("")))
     for kind in KINDS:
         docs = _found(docs, kind, BASE[kind], True)
         docs = _found(docs, kind, WIDER[kind], False)
-    docs = docs.withColumn("_sure", F.filter(F.concat(*(f"_{k}_base" for k in KINDS)), lambda s: s["base"]))
-    wide = F.filter(F.concat(*(f"_{k}_wide" for k in KINDS)), lambda s: F.forall("_sure", lambda b: _apart(s, b)))
-    return docs.withColumn(name, F.array_sort(F.concat("_sure", wide))).drop(
-        "_text", "_sure", *(f"_{k}_{w}" for k in KINDS for w in ("base", "wide")))
+    parts = [f"_{k}_{w}" for k in KINDS for w in ("base", "wide")]
+    sure = F.filter(F.concat(*parts[::2]), lambda s: s["base"])
+
+    def apart(spans: Column) -> Column:
+        end = running(F.transform(spans, lambda s: F.when(s["base"], s["end"]).otherwise(0)), F.greatest, 0)
+        far = (1 << 31) - 1
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["base"], s["start"]).otherwise(far))
+        kept = F.filter(_zip(span=spans, before=end, after=F.reverse(running(starts, F.least, far))), lambda x: x["span"]["base"] | (
+            (x["before"] <= x["span"]["start"]) & (x["after"] >= x["span"]["end"])))
+        return F.transform(kept, lambda x: x["span"])
+
+    return docs.withColumn(name, bound(F.array_sort(F.concat(sure, *parts[1::2])), apart)).drop("_text", *parts)
 
 
 class SpanClassifier(NamedTuple):
@@ -185,7 +201,7 @@ def fit_spans(found: DataFrame, name: str = "candidates") -> SpanClassifier:
     table = found.sparkSession.createDataFrame(rows, ", ".join(f"{c} double" for c in ("label", "weight", *_FEATURES)))
     table = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(table.where("weight > 0"))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50).fit(table)
-    return SpanClassifier(dict(zip(_FEATURES, fitted.coefficients.tolist())), float(fitted.intercept), reliability)
+    return SpanClassifier(dict(zip(_FEATURES, fitted.coefficients.toArray().tolist())), float(fitted.intercept), reliability)
 
 
 def accept_spans(found: DataFrame, classifier: SpanClassifier, name: str = "candidates") -> DataFrame:
@@ -203,17 +219,23 @@ def accept_spans(found: DataFrame, classifier: SpanClassifier, name: str = "cand
                 score += F.when(span[vote] == (1 if side == "yes" else -1), weight).otherwise(0.0)
         return score > 0
 
-    kept = found.withColumn(name, F.filter(name, lambda s: s["base"] | likely(s)))
-    first = F.filter(name, lambda s: s["base"] | F.forall(name, lambda o: (o["start"] > s["start"]) | (
-        (o["start"] == s["start"]) & (o["kind"] >= s["kind"])) | _apart(s, o)))
-    return kept.withColumn(name, first)
+    def first(spans: Column) -> Column:
+        kept = F.filter(_zip(span=spans, reach=_reach_before(spans)), lambda x: x["span"]["base"] | (x["reach"] <= x["span"]["start"]))
+        return F.transform(kept, lambda x: x["span"])
+
+    return found.withColumn(name, bound(F.filter(name, lambda s: s["base"] | likely(s)), first))
 
 
 def redact(docs: DataFrame, name: str = "candidates") -> DataFrame:
     """Replace every span of ``name`` in ``text`` by its kind in angle brackets, and drop the spans."""
     kinds = F.array(*(F.lit(f"<{k}>") for k in KINDS))
-    step = F.aggregate(name, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), lambda a, s: F.struct(
-        F.when(s["start"] >= a["at"], F.concat(a["done"], F.substring(F.col("text"), a["at"] + 1, s["start"] - a["at"]),
-                                               F.get(kinds, s["kind"]))).otherwise(a["done"]).alias("done"),
-        F.greatest(a["at"], s["end"]).alias("at")), lambda a: F.concat(a["done"], F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
-    return docs.withColumn("text", F.when(F.size(name) > 0, step).otherwise(F.col("text"))).drop(name)
+
+    def write(text: Column) -> Column:  # an array of characters: a place in it is found at once
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(text, start + 1, end - start), "")
+
+        parts = F.transform(_zip(span=F.col(name), reach=_reach_before(F.col(name))), lambda x: F.when(
+            x["span"]["start"] >= x["reach"], F.concat(between(x["reach"], x["span"]["start"]), F.get(kinds, x["span"]["kind"]))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), between(F.array_max(F.transform(name, lambda s: s["end"])), F.size(text)))
+
+    return docs.withColumn("text", F.when(F.size(name) > 0, bound(F.split("text", ""), write)).otherwise(F.col("text"))).drop(name)

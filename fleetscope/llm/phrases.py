@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .arrays import chunks, find_words, hash_spans, join_words, mix64
+from .arrays import COUNTED_BYTES, chunks, find_words, hash_spans, join_words, mix64
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
@@ -89,7 +89,7 @@ def _map_words(docs: DataFrame, schema: str, use: Callable[[_Words], list]) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column(0).to_pylist()
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(1), COUNTED_BYTES):
                 found = _Words(chunk, languages[chunk.first:chunk.first + chunk.rows])
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in use(found)], names)
 
