@@ -124,17 +124,30 @@ def _frequent_runs(docs: DataFrame, min_count: int, bitmaps: list[np.ndarray]) -
     return _frequent_bits(counts.where(F.col("count") >= min_count))
 
 
+def _paired_words(docs: DataFrame, bitmaps: list[np.ndarray]) -> np.ndarray:
+    """The bitmap of words that belong to a frequent pair. Phrases have no others."""
+
+    def find(of: _Words) -> list:
+        first = np.flatnonzero(of.known_runs(bitmaps[:2], 3)[2] > 1)
+        keys = np.unique(of.keys[np.concatenate([first, first + 1])] >> np.uint64(64 - KEY_BITS))
+        return [keys.view(np.int64)]
+
+    return _frequent_bits(_map_words(docs, "key long", find).distinct())
+
+
 def count_phrases(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     """Counts of all runs of up to ``longest`` words that occur ``min_count`` times or more in a language:
-    lang, phrase, size, count. The row of size 0 counts all words of its language."""
+    lang, phrase, size, count. The row of size 0 counts all words of its language. Single words are only
+    counted if they belong to a frequent pair."""
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
     bitmaps: list[np.ndarray] = []
     for _ in range(longest):
         bitmaps.append(_frequent_runs(docs, min_count, bitmaps))
+    paired = _paired_words(docs, bitmaps)
 
     def edges(of: _Words) -> list:
         _, _, size = of.known_runs(bitmaps, longest + 1)
-        at = np.flatnonzero(size)
+        at = np.flatnonzero((size > 1) | (size == 1) & _is_set(paired, of.keys))
         key = of.keys[at]
         for n in range(1, longest):
             further = size[at] > n
