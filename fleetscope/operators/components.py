@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     fraction of the nodes, so that a chain of any length takes few rounds. Each round is a written table.
     The result has a row for each node with an edge to another; loops are ignored.
     """
-    rank = lambda c: F.struct(F.xxhash64(c), F.col(c).alias("node"))
+    rank = lambda c: F.struct(F.xxhash64(c), F.col(c).alias("node"))
     left = materialize(edges.select("a", "b").where("a <> b").distinct(), "edges")
     joined = []
     while not left.isEmpty():

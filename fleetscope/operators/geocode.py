@@ -7,26 +7,35 @@ up exactly one cell by an equi-join, computes the haversine distance to that cel
 higher-order functions and keeps the nearest within ``max_km``. No cartesian product, no Python,
 and no second shuffle: the nearest place is chosen on the row itself.
 
-The cell table is broadcast when its measured size is below ``broadcast_limit`` candidate entries;
-above that it is joined by a shuffle on the cell, where adaptive execution splits hot cells.
+Cells with more than ``MAX_CANDIDATES`` places are split into smaller ones, again and again. A small
+cell keeps only places that can be the nearest of some point in it, so that a reading is compared with
+few places however dense the gazetteer is.
+
+The cell table is broadcast when its measured size is below ``BROADCAST_BYTES``; above that it is joined
+by a shuffle on the cell, where adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.geo import EARTH_RADIUS_KM, angular_radius_deg, valid_coordinates
+from fleetscope.functions.geo import EARTH_RADIUS_KM, angular_radius_deg, haversine_km, valid_coordinates
 from fleetscope.functions.numeric import round_half_even_exact
 from fleetscope.functions.text import first_name, is_ascii
-from fleetscope.session import spread
+from fleetscope.session import materialize, spread
 
 DEFAULT_MAX_KM = 25.0
 # Distances closer than this are ties, won by the lower place_id.
 TIE_KM = 1e-9
-BROADCAST_LIMIT = 5_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
+# A cell with more places is split into SPLIT x SPLIT cells, down to sides of a few metres.
+MAX_CANDIDATES = 64
+SPLIT = 4
+MAX_LEVEL = 6
 
 # Fallback labels of the label rules.
 LOOKUP_ERROR = "Lookup Error"
@@ -37,7 +46,7 @@ NAME_LEVELS = ["city", "town", "village", "county"]
 
 
 class Grid:
-    """Cell geometry for a search radius."""
+    """Cell geometry for a search radius; every level has cells of a ``SPLIT``-th of the side before."""
 
     def __init__(self, max_km: float, radius_km: float = EARTH_RADIUS_KM):
         self.max_km = max_km
@@ -51,17 +60,18 @@ class Grid:
         self.lat_cell = 180.0 / self.n_lat
         self.lon_cell = 360.0 / self.n_lon
 
-    def lat_index(self, lat: Column) -> Column:
-        i = F.floor((lat + F.lit(90.0)) / F.lit(self.lat_cell))
-        return F.least(F.greatest(i, F.lit(0)), F.lit(self.n_lat - 1)).cast("int")
+    def lat_index(self, lat: Column, level: int = 0) -> Column:
+        parts = SPLIT ** level
+        i = F.floor((lat + F.lit(90.0)) / F.lit(self.lat_cell / parts))
+        return F.least(F.greatest(i, F.lit(0)), F.lit(self.n_lat * parts - 1)).cast("int")
 
-    def lon_index(self, lon: Column) -> Column:
-        return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(self.lon_cell)), F.lit(self.n_lon)).cast("int")
+    def lon_index(self, lon: Column, level: int = 0) -> Column:
+        parts = SPLIT ** level
+        return F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(self.lon_cell / parts)), F.lit(self.n_lon * parts)).cast("int")
 
-    def place_cells(self, places: DataFrame) -> DataFrame:
-        """(cell_lat, cell_lon, candidates): every place whose circle touches the cell."""
-        lat, lon = F.col("lat"), F.col("lon")
-        usable = places.where(lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
+    def touched_cells(self, rows: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
+        """``rows`` once for each cell (cell_lat, cell_lon) that the search circle around (lat, lon) touches."""
+        lat, lon = F.col(lat), F.col(lon)
         reach = F.lit(self.reach)
         polar = (F.abs(lat) + reach) >= F.lit(90.0)
         half_width = F.degrees(F.asin(F.least(
@@ -73,46 +83,115 @@ class Grid:
         lon_cells = F.when(all_lon, F.sequence(F.lit(0), F.lit(self.n_lon - 1))).otherwise(
             F.transform(F.sequence(j0.cast("int"), j1.cast("int")), lambda j: F.pmod(j, F.lit(self.n_lon))))
         lat_cells = F.sequence(self.lat_index(lat - reach), self.lat_index(lat + reach))
-        candidate = F.struct(
-            F.col("place_id"), lat.alias("lat"), lon.alias("lon"),
-            *[F.col(c).cast("string").alias(c) if c in places.columns else F.lit(None).cast("string").alias(c)
-              for c in NAME_LEVELS])
-        exploded = (usable.select(candidate.alias("p"), lat_cells.alias("_is"), lon_cells.alias("_js"))
-                    .select("p", F.explode("_is").alias("cell_lat"), "_js")
-                    .select("p", "cell_lat", F.explode(F.array_distinct("_js")).alias("cell_lon")))
-        return exploded.groupBy("cell_lat", "cell_lon").agg(F.collect_list("p").alias("candidates"))
-
-
-def _cells_for_join(grid: Grid, places: DataFrame, broadcast_limit: int) -> DataFrame:
-    cells = grid.place_cells(places)
-    entries = cells.select(F.coalesce(F.sum(F.size("candidates")), F.lit(0))).first()[0]
-    return F.broadcast(cells) if entries <= broadcast_limit else cells
-
-
-def stored_cells(places: DataFrame, max_km: float = DEFAULT_MAX_KM,
-                 broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """The gazetteer's cell table built once and stored, for jobs that look up many batches."""
-    from fleetscope.session import materialize
-    cells = materialize(Grid(max_km).place_cells(places), "place_cells")
-    entries = cells.select(F.coalesce(F.sum(F.size("candidates")), F.lit(0))).first()[0]
-    return F.broadcast(cells) if entries <= broadcast_limit else cells
+        return (rows.select("*", lat_cells.alias("_is"), F.array_distinct(lon_cells).alias("_js"))
+                .withColumn("cell_lat", F.explode("_is")).withColumn("cell_lon", F.explode("_js")).drop("_is", "_js"))
+
+    def split_cells(self, dense: DataFrame, level: int) -> DataFrame:
+        """The places of cells of the level above, dealt to the cells of ``level`` in which they can be nearest.
+
+        In each cell all places are compared with the one nearest to its centre. The points nearer to that
+        place than to another form a hemisphere; if it holds the cell's corners it holds the whole cell,
+        and the other place is nobody's nearest there.
+        """
+        lat_cell, lon_cell = self.lat_cell / SPLIT ** level, self.lon_cell / SPLIT ** level
+        steps = F.array(*[F.lit(k) for k in range(SPLIT)])
+        rows = dense.withColumn("_i", F.explode(steps)).withColumn("_j", F.explode(steps)).select(
+            (F.col("cell_lat") * SPLIT + F.col("_i")).alias("cell_lat"),
+            (F.col("cell_lon") * SPLIT + F.col("_j")).alias("cell_lon"), "p", "size")
+        south, west = F.col("cell_lat") * lat_cell - 90.0, F.col("cell_lon") * lon_cell - 180.0
+        middle = haversine_km(south + lat_cell / 2, west + lon_cell / 2, F.col("p.lat"), F.col("p.lon"), self.radius_km)
+        central = rows.groupBy("cell_lat", "cell_lon").agg(F.min_by(F.struct("p.lat", "p.lon"), middle).alias("_q"))
+
+        # a great circle between two points of a parallel runs on its polar side, so the corners of the side
+        # towards the equator are moved until the circle between them leaves no part of the cell out
+        def outward(lat: Column) -> Column:
+            return F.degrees(F.atan(F.tan(F.radians(lat)) * math.cos(math.radians(lon_cell / 2))))
+
+        north = south + lat_cell
+        sides = [F.when(south > 0, outward(south)).otherwise(south), F.when(north < 0, outward(north)).otherwise(north)]
+        nearer = F.lit(False)
+        for lat in sides:
+            for lon in (west, west + lon_cell):
+                nearer = nearer | (haversine_km(lat, lon, F.col("p.lat"), F.col("p.lon"), self.radius_km)
+                                   <= haversine_km(lat, lon, F.col("_q.lat"), F.col("_q.lon"), self.radius_km) + 1e-6)
+        return rows.join(central, ["cell_lat", "cell_lon"]).where(nearer).select("cell_lat", "cell_lon", "p", "size")
+
+
+class PlaceIndex(NamedTuple):
+    """Where to look for a coordinate's nearest place: ``cells`` (_level, cell_lat, cell_lon, candidates),
+    and for each level the cells that were ``split``, whose points look in the next level."""
+
+    grid: Grid
+    cells: DataFrame
+    split: list[DataFrame]
+
+
+def _candidates(rows: DataFrame, level: int) -> DataFrame:
+    return rows.groupBy(F.lit(level).alias("_level"), "cell_lat", "cell_lon").agg(F.collect_list("p").alias("candidates"))
+
+
+def place_index(places: DataFrame, max_km: float = DEFAULT_MAX_KM, store: bool = False) -> PlaceIndex:
+    """The gazetteer's cells; ``store`` writes them as a table, for jobs that look up many batches."""
+    grid = Grid(max_km)
+    names = [F.col(c).cast("string").alias(c) if c in places.columns else F.lit(None).cast("string").alias(c)
+             for c in NAME_LEVELS]
+    usable = places.where("lat is not null and lon is not null and not isnan(lat) and not isnan(lon)")
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in names), F.lit(64))
+    rows = grid.touched_cells(usable.select("lat", "lon", F.struct("place_id", "lat", "lon", *names).alias("p"), size.alias("size")))
+
+    def per_cell(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"))
+
+    most, total = per_cell(rows).agg(F.coalesce(F.max("n"), F.lit(0)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+
+    split, level, done = [], 0, []
+    if most > MAX_CANDIDATES:
+        # of places at one spot only the lowest id can be chosen
+        rows = rows.groupBy("cell_lat", "cell_lon", "p.lat", "p.lon").agg(
+            F.min_by("p", "p.place_id").alias("p"), F.min_by("size", "p.place_id").alias("size"))
+        rows = materialize(rows.select("cell_lat", "cell_lon", "p", "size"), "place_cells")
+        total = 0
+        while True:
+            sizes = per_cell(rows)
+            full = sizes.where(F.col("n") > MAX_CANDIDATES).select("cell_lat", "cell_lon")
+            n_full, small, everything = sizes.agg(
+                F.count_if(F.col("n") > MAX_CANDIDATES), F.sum(F.when(F.col("n") <= MAX_CANDIDATES, F.col("bytes"))),
+                F.sum("bytes")).first()
+            if not n_full or level == MAX_LEVEL:
+                total += everything or 0
+                break
+            total += small or 0
+            done.append(_candidates(rows.join(full, ["cell_lat", "cell_lon"], "left_anti"), level))
+            split.append(F.broadcast(full) if n_full * 16 <= BROADCAST_BYTES else full)
+            level += 1
+            rows = materialize(grid.split_cells(rows.join(full, ["cell_lat", "cell_lon"]), level), "place_cells")
+    cells = _candidates(rows, level)
+    for finished in done:
+        cells = cells.unionByName(finished)
+    if store or split:
+        cells = materialize(cells, "place_candidates")
+    return PlaceIndex(grid, F.broadcast(cells) if total <= BROADCAST_BYTES else cells, split)
 
 
 def attach_nearest(readings: DataFrame, places: DataFrame, max_km: float = DEFAULT_MAX_KM,
-                   lat_col: str = "Latitude", lon_col: str = "Longitude",
-                   broadcast_limit: int = BROADCAST_LIMIT, out: str = "nearest",
-                   cells: DataFrame | None = None) -> DataFrame:
+                   lat_col: str = "Latitude", lon_col: str = "Longitude", out: str = "nearest",
+                   index: PlaceIndex | None = None) -> DataFrame:
     """Add struct column ``out`` (place_id, distance_km, city, town, village, county) for the
     nearest place within ``max_km`` of each row's valid coordinates; null when none or invalid."""
-    grid = Grid(max_km)
+    index = index or place_index(places, max_km)
+    grid = index.grid
     lat, lon = F.col(lat_col), F.col(lon_col)
-    valid = valid_coordinates(lat, lon)
-    keyed = readings.withColumn("_valid", valid) \
-        .withColumn("cell_lat", F.when(F.col("_valid"), grid.lat_index(lat))) \
-        .withColumn("cell_lon", F.when(F.col("_valid"), grid.lon_index(lon)))
-    if cells is None:
-        cells = _cells_for_join(grid, places, broadcast_limit)
-    joined = keyed.join(cells, ["cell_lat", "cell_lon"], "left")
+    joined = readings.withColumn("_valid", valid_coordinates(lat, lon)).withColumns({
+        "_level": F.lit(0), "cell_lat": F.when(F.col("_valid"), grid.lat_index(lat)),
+        "cell_lon": F.when(F.col("_valid"), grid.lon_index(lon))})
+    for level, split in enumerate(index.split, start=1):
+        # a cell of an earlier level never matches: its level says that the search has ended there
+        marked = split.select(F.lit(level - 1).alias("_level"), "cell_lat", "cell_lon", F.lit(True).alias("_split"))
+        joined = joined.join(marked, ["_level", "cell_lat", "cell_lon"], "left").withColumns({
+            "_level": F.when(F.col("_split"), F.lit(level)).otherwise(F.col("_level")),
+            "cell_lat": F.when(F.col("_split"), grid.lat_index(lat, level)).otherwise(F.col("cell_lat")),
+            "cell_lon": F.when(F.col("_split"), grid.lon_index(lon, level)).otherwise(F.col("cell_lon"))}).drop("_split")
+    joined = joined.join(index.cells, ["_level", "cell_lat", "cell_lon"], "left")
     lat_r, cos_lat = F.radians(lat), F.cos(F.radians(lat))
     lon_r = F.radians(lon)
 
@@ -134,7 +213,7 @@ def attach_nearest(readings: DataFrame, places: DataFrame, max_km: float = DEFAU
         c["p"]["place_id"].alias("place_id"), c["d"].alias("distance_km"),
         *[c["p"][n].alias(n) for n in NAME_LEVELS])))
     return joined.withColumn(out, best).drop(
-        "cell_lat", "cell_lon", "candidates", "_valid", "_scored", "_dmin")
+        "_level", "cell_lat", "cell_lon", "candidates", "_valid", "_scored", "_dmin")
 
 
 def nearest_place(telemetry: DataFrame, places: DataFrame, max_km: float = DEFAULT_MAX_KM) -> DataFrame:

@@ -86,3 +86,34 @@ def test_matches_brute_force(spark):
         want = min(pid for d, pid in cands if d < dmin + 1e-9)
         assert got[(lat, lon)][0] == want
         assert math.isclose(got[(lat, lon)][1], dmin, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_dense_gazetteer_splits_cells_and_still_matches_brute_force(spark):
+    rng = random.Random(11)
+    towns = [(50.0, 8.0, 0.1), (-0.01, 179.999, 0.05), (75.0, 20.0, 0.02)]
+    places = []
+    for pid in range(1000):
+        lat, lon, width = rng.choice(towns)
+        places.append((pid, min(90.0, lat + rng.gauss(0, width)), (lon + rng.gauss(0, width) + 180) % 360 - 180,
+                       f"P{pid}", None, None, None))
+    places += [(9000 + k, places[k][1], places[k][2], "Twin", None, None, None) for k in range(200)]
+    readings = []
+    for i in range(500):
+        p = rng.choice(places)
+        away = rng.choice([0.0, 0.0005, 0.02, 0.3])
+        readings.append((i, max(-90.0, min(90.0, p[1] + rng.uniform(-away, away))),
+                         (p[2] + rng.uniform(-away, away) + 180) % 360 - 180))
+    gazetteer = spark.createDataFrame(places, PLACES)
+    index = geocode.place_index(gazetteer, 25.0)
+    assert index.split and index.cells.selectExpr("max(size(candidates))").first()[0] <= geocode.MAX_CANDIDATES
+    got = {(r.Latitude, r.Longitude): (r.place_id, r.distance_km)
+           for r in geocode.attach_nearest(spark.createDataFrame(readings, READINGS), gazetteer, 25.0, index=index)
+           .select("Latitude", "Longitude", "nearest.place_id", "nearest.distance_km").collect()}
+    for _, lat, lon in readings:
+        found = [(hav(lat, lon, p[1], p[2]), p[0]) for p in places]
+        nearest = min(found)[0]
+        if nearest > 25.0:
+            assert got[(lat, lon)] == (None, None)
+            continue
+        assert got[(lat, lon)][0] == min(pid for d, pid in found if d < nearest + 1e-9)
+        assert math.isclose(got[(lat, lon)][1], nearest, rel_tol=1e-9, abs_tol=1e-9)
