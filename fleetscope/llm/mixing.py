@@ -68,7 +68,7 @@ def plan_draws(size: int, target: float, block_words: int, key: int) -> Draws:
     passes, rest = divmod(wanted, size)
     short_at = int(unpermute(np.array([blocks - 1]), blocks, key + passes)[0])
     missing = blocks * block_words - size
-    words = lambda n: n * block_words - missing * (short_at < n)
+    words = lambda n: n * block_words - missing * (short_at < n)
     n = math.ceil(rest / block_words)
     n += words(n) < rest
     if not n:

@@ -93,7 +93,7 @@ def _found(docs: DataFrame, kind: str, pattern: str, base: bool) -> DataFrame:
     def span(x: Column) -> Column:
         match, before, end = x["of"]["match"], x["of"]["before"], x["end"]
         before = F.substring(before, F.greatest(F.length(before) - AROUND + 1, F.lit(1)), F.lit(AROUND))
-        vote = lambda yes: F.when(yes, 1).otherwise(-1)
+        vote = lambda yes: F.when(yes, 1).otherwise(-1)
         form = _well_formed(kind, match) if base or kind in ("card", "phone") else F.lit(True)
         return F.struct((end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
                         (form & F.lit(base)).alias("base"), vote(form).alias("form"),

@@ -77,7 +77,7 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     found = materialize(personal_data.find_candidates(documents(spark, base_dir)).select("doc_id", "candidates"), "personal-data")
     spans = personal_data.accept_spans(found, personal_data.fit_spans(found))
     kinds = F.array(*(F.lit(k) for k in personal_data.KINDS))
-    written = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    written = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
     base = F.filter("candidates", lambda s: s["base"])
 
     def count(kind: str) -> Column:
