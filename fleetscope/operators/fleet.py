@@ -1,4 +1,4 @@
-"""The fleet's readings made clean, its deliveries, traffic incidents, and its state at every full hour."""
+"""The fleet's readings made clean, its deliveries, traffic incidents, meetings, and its state at every full hour."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.geo import valid_coordinates
+from fleetscope.functions.geo import haversine_km, valid_coordinates
 from fleetscope.operators.alerts import HEAVY, IN_TRANSIT, flag_transitions
-from fleetscope.operators.geocode import DEFAULT_MAX_KM, attach_nearest, city_label
+from fleetscope.operators.geocode import DEFAULT_MAX_KM, Grid, attach_nearest, city_label
 from fleetscope.operators.reports import dedupe_readings
 from fleetscope.operators.sequence import seq_bucket, time_bucket, with_next, with_previous, with_running_sums
 from fleetscope.session import materialize
@@ -146,3 +146,39 @@ def congestion_incidents(telemetry: DataFrame, places: DataFrame, max_km: float
     return parts.join(incidents, ["county", "part"]).groupBy("county", "start_ts").agg(
         F.max("end").alias("end_ts"), F.countDistinct("Asset_ID").alias("assets"),
         F.count(F.lit(1)).alias("episodes")).where("assets > 1")
+
+
+def vehicle_meetings(telemetry: DataFrame, max_km: float = 5.0, max_minutes: int = 30, pause_minutes: int = 60) -> DataFrame:
+    """When two assets were near each other: readings at most ``max_km`` and ``max_minutes`` apart are a contact.
+
+    Contacts of two assets at most ``pause_minutes`` apart are one meeting, lasting from the earliest to the
+    latest of their readings. Every reading is put in its own cell of space and time, and joined with the
+    readings whose surroundings touch that cell, so that each contact is found once. Contacts are summed up
+    per pair and time slice as they are found: those of one slice always belong to one meeting.
+    """
+    if pause_minutes < max_minutes:
+        raise ValueError("pause_minutes must be at least max_minutes")
+    grid, minute = Grid(max_km), 60_000_000
+    rows = materialize(clean_readings(telemetry).where(
+        "Asset_ID is not null and Timestamp is not null and Latitude is not null").select(
+        "Asset_ID", F.unix_micros("Timestamp").alias("at"), "Latitude", "Longitude",
+        time_bucket("Timestamp", max_minutes * 60).alias("slice")).distinct(), "positions")
+    here = rows.withColumns({"cell_lat": grid.lat_index(F.col("Latitude")), "cell_lon": grid.lon_index(F.col("Longitude"))})
+    around = grid.touched_cells(rows, "Latitude", "Longitude").withColumn(
+        "slice", F.explode(F.sequence(F.col("slice") - 1, F.col("slice") + 1))).select(
+        "cell_lat", "cell_lon", "slice", F.col("Asset_ID").alias("other"), F.col("at").alias("other_at"),
+        F.col("Latitude").alias("other_lat"), F.col("Longitude").alias("other_lon"))
+    km = haversine_km("Latitude", "Longitude", "other_lat", "other_lon")
+    contacts = here.join(around, ["cell_lat", "cell_lon", "slice"]).where(
+        (F.col("Asset_ID") < F.col("other")) & (F.abs(F.col("at") - F.col("other_at")) <= max_minutes * minute)
+        & (km <= max_km))
+    contacts = contacts.groupBy("Asset_ID", "other", "slice").agg(
+        F.min(F.least("at", "other_at")).alias("start"), F.max(F.greatest("at", "other_at")).alias("end"), F.min(km).alias("km"))
+    by_pair = Window.partitionBy("Asset_ID", "other").orderBy("start", "slice")
+    until = F.max("end").over(by_pair.rowsBetween(Window.unboundedPreceding, -1))
+    apart = until.isNull() | (F.col("start") > until + pause_minutes * minute)
+    return contacts.withColumn("apart", apart).withColumn(
+        "first", F.max(F.when(F.col("apart"), F.col("start"))).over(by_pair)).groupBy("Asset_ID", "other", "first").agg(
+        F.max("end").alias("end"), F.min("km").alias("km")).select(
+        F.col("Asset_ID").alias("asset_a"), F.col("other").alias("asset_b"), F.timestamp_micros("first").alias("start_ts"),
+        F.timestamp_micros("end").alias("end_ts"), F.round("km", 3).alias("closest_km"))
