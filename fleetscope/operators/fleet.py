@@ -19,6 +19,7 @@ SHIPMENT_STATUSES = [IN_TRANSIT, DELIVERED, "Delayed"]
 TRAFFIC_STATUSES = [HEAVY, "Clear", "Detour"]
 NO_WAIT = 9999  # sent in place of a waiting time
 HOUR = 3_600_000_000  # microseconds
+MEETING_CELL = 4  # sides of the cells in which meetings are looked for, in the reach and duration of a contact
 
 
 def _lower(text: Column) -> Column:
@@ -153,27 +154,34 @@ def vehicle_meetings(telemetry: DataFrame, max_km: float = 5.0, max_minutes: int
 
     Contacts of two assets at most ``pause_minutes`` apart are one meeting, lasting from the earliest to the
     latest of their readings. Every reading is put in its own cell of space and time, and joined with the
-    readings whose surroundings touch that cell, so that each contact is found once. Contacts are summed up
+    earlier readings whose surroundings touch that cell, so that each contact is found once. Cells are wide
+    compared with a contact, so that few readings are copied to more than one. Contacts are summed up
     per pair and time slice as they are found: those of one slice always belong to one meeting.
     """
     if pause_minutes < max_minutes:
         raise ValueError("pause_minutes must be at least max_minutes")
-    grid, minute = Grid(max_km), 60_000_000
+    grid, minute = Grid(max_km, side=MEETING_CELL), 60_000_000
     rows = materialize(clean_readings(telemetry).where(
         "Asset_ID is not null and Timestamp is not null and Latitude is not null").select(
-        "Asset_ID", F.unix_micros("Timestamp").alias("at"), "Latitude", "Longitude",
-        time_bucket("Timestamp", max_minutes * 60).alias("slice")).distinct(), "positions")
-    here = rows.withColumns({"cell_lat": grid.lat_index(F.col("Latitude")), "cell_lon": grid.lon_index(F.col("Longitude"))})
+        "Asset_ID", F.unix_micros("Timestamp").alias("at"), "Latitude", "Longitude").distinct(), "positions")
+
+    def period(at: Column, contacts: int) -> Column:
+        return F.floor(at / (contacts * max_minutes * minute))
+
+    at, until = F.col("at"), F.col("at") + max_minutes * minute
+    here = rows.withColumns({"cell_lat": grid.lat_index(F.col("Latitude")), "cell_lon": grid.lon_index(F.col("Longitude")),
+                             "period": period(at, MEETING_CELL)})
     around = grid.touched_cells(rows, "Latitude", "Longitude").withColumn(
-        "slice", F.explode(F.sequence(F.col("slice") - 1, F.col("slice") + 1))).select(
-        "cell_lat", "cell_lon", "slice", F.col("Asset_ID").alias("other"), F.col("at").alias("other_at"),
+        "period", F.explode(F.sequence(period(at, MEETING_CELL), period(until, MEETING_CELL)))).select(
+        "cell_lat", "cell_lon", "period", F.col("Asset_ID").alias("other"), F.col("at").alias("other_at"),
         F.col("Latitude").alias("other_lat"), F.col("Longitude").alias("other_lon"))
     km = haversine_km("Latitude", "Longitude", "other_lat", "other_lon")
-    contacts = here.join(around, ["cell_lat", "cell_lon", "slice"]).where(
-        (F.col("Asset_ID") < F.col("other")) & (F.abs(F.col("at") - F.col("other_at")) <= max_minutes * minute)
-        & (km <= max_km))
-    contacts = contacts.groupBy("Asset_ID", "other", "slice").agg(
-        F.min(F.least("at", "other_at")).alias("start"), F.max(F.greatest("at", "other_at")).alias("end"), F.min(km).alias("km"))
+    contacts = here.join(around, ["cell_lat", "cell_lon", "period"]).where(
+        (F.col("Asset_ID") != F.col("other")) & F.col("at").between(F.col("other_at"), F.col("other_at") + max_minutes * minute)
+        & ((F.col("at") > F.col("other_at")) | (F.col("Asset_ID") < F.col("other"))) & (km <= max_km))
+    contacts = contacts.groupBy(F.least("Asset_ID", "other").alias("Asset_ID"), F.greatest("Asset_ID", "other").alias("other"),
+                                period(at, 1).alias("slice")).agg(
+        F.min("other_at").alias("start"), F.max("at").alias("end"), F.min(km).alias("km"))
     by_pair = Window.partitionBy("Asset_ID", "other").orderBy("start", "slice")
     until = F.max("end").over(by_pair.rowsBetween(Window.unboundedPreceding, -1))
     apart = until.isNull() | (F.col("start") > until + pause_minutes * minute)

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from fleetscope.operators import fleet, tracks
+from fleetscope.operators.geocode import Grid
 from fleetscope.plans.fleet import run_depot_travel_times, run_direct_travel_times
 from fleetscope.sources.tables import read_places, read_telemetry
 
@@ -33,6 +34,12 @@ def test_meetings_across_the_date_line_at_a_pole_and_in_a_chain(spark, sf001):
                    ("E", "F", at(0), at(80)): 0.0, ("E", "F", at(141), at(142)): 0.0}
 
 
+def test_a_search_circle_touches_few_large_cells(spark):
+    points = spark.range(1000).selectExpr("(id * 37 % 997) / 20 as lat", "(id * 91 % 991) / 10 as lon")
+    copies = [Grid(5.0, side=side).touched_cells(points).count() / 1000 for side in (1, fleet.MEETING_CELL)]
+    assert copies[1] < 3 < copies[0]
+
+
 def quickest(direct, counties):
     """Rows (county, place, depot, seconds, legs), worked out one depot after another."""
     edges, departing = {}, {}
