@@ -48,6 +48,19 @@ def test_wait_regression_beats_median(spark, sf01):
     assert model_mae <= 0.9 * base_mae
 
 
+def test_training_reads_a_bounded_number_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 500)
+    seen = []
+
+    class Keep:
+        def fit(self, train):
+            seen.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+
+    rows = spark.range(0, 5000, 1, 1).selectExpr("double(id) as label", "'a' as traffic", "'b' as shipment", "double(id) as f_lat")
+    learning._fit(Keep(), rows)
+    assert sum(seen) == 5000 and max(seen) <= 1000
+
+
 def test_approximations_within_bounds(spark, sf01):
     lab = labelled_readings(spark, sf01, ["Asset_ID", "Waiting_Time"]).cache()
     exact = {r.Asset_ID: r.places for r in places.asset_place_counts(lab).collect()}
