@@ -84,3 +84,13 @@ def test_depot_travel_times_with_ties_long_chains_and_free_legs(spark):
     got = {tuple(r) for r in tracks.depot_travel_times(direct, places).collect()}
     assert got == quickest(direct.collect(), counties)
     assert tracks.depot_travel_times(direct.limit(0), places).isEmpty()
+
+
+def test_a_step_of_the_search_reads_what_is_reached_once(spark, monkeypatch):
+    joins, store = [], tracks.materialize
+    monkeypatch.setattr(tracks, "materialize", lambda df, name: joins.append(
+        df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") if name == "travel_times" else 0) or store(df, name))
+    direct = spark.createDataFrame([(1, 2, 1, 60), (2, 3, 1, 60)], "from_place long, to_place long, legs long, seconds long")
+    places = spark.createDataFrame([(1, "North"), (2, None), (3, None)], "place_id long, county string")
+    assert tracks.depot_travel_times(direct, places, unroll=5).count() == 2
+    assert max(joins) == 5 + 1  # one for each step, and one that finds the depots
