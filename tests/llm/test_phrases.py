@@ -57,3 +57,12 @@ def test_scores_are_exact_for_large_counts(spark):
     a, parts = 4_611_686_018_427_387_905, 9_223_372_036_854_775_807
     row = spark.createDataFrame([(a, parts)], "a long, parts long").select(phrases._score(*map(phrases.F.col, ("a", "parts")))).first()
     assert row[0] == 2_000_000 * a // parts
+
+
+def test_counts_of_rare_runs_are_not_shuffled_one_by_one(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(phrases, "_frequent_bits", found.append)
+    docs = spark.range(3000).selectExpr("'en' as lang", "concat('rare', id, ' common') as text")
+    phrases._frequent_runs(docs, 2, [])
+    assert found[0].count() == 1
+    assert "hashpartitioning(key" not in found[0]._jdf.queryExecution().executedPlan().toString()
