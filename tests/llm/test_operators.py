@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.llm import (language_model, merkle, mixing, packing, personal_data, quality, repeats, shards,
-                            similarity_join, tokens, toxicity)
+from fleetscope.llm import (arrays, language_model, merkle, mixing, packing, personal_data, quality, repeats,
+                            shards, similarity_join, tokens, toxicity)
 from fleetscope.llm.permutation import permute, unpermute
 
 
@@ -260,3 +261,16 @@ def test_language_model_equals_brute_force(spark):
     want = kneser_ney_by_brute_force(texts[:60])
     got = by_id(language_model.score_texts(data, model))
     assert [got[k]["score"] for k in range(90)] == pytest.approx([want(t) for t in texts])
+
+
+def test_a_mix_takes_whole_texts_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_slice_words", lambda text, *rest: text.where(text.isna(), "cut"))
+    docs = spark.createDataFrame([(k, f"text  {k}\n", "web") for k in range(20)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {"web": 40.0}, {"web": 40})
+    assert {(r.doc_id, r.text) for r in mixed.collect()} == {(k, f"text  {k}\n") for k in range(20)}
+
+
+def test_rows_are_held_in_small_batches():
+    batch = pa.RecordBatch.from_pydict({"id": [*range(10)]})
+    parts = [*arrays.slices(iter([batch, batch.slice(0, 0)]), rows=4)]
+    assert [len(p) for p in parts] == [4, 4, 2] and pa.Table.from_batches(parts).column("id").to_pylist() == [*range(10)]
