@@ -270,6 +270,25 @@ def test_a_mix_takes_whole_texts_as_they_are(spark, monkeypatch):
     assert {(r.doc_id, r.text) for r in mixed.collect()} == {(k, f"text  {k}\n") for k in range(20)}
 
 
+def test_a_mix_moves_texts_only_once(spark):
+    docs = spark.createDataFrame([(k, f"text {k}", "web") for k in range(20)], "doc_id long, text string, source string")
+    plan = mixing.mix_sources(docs, {"web": 40.0}, {"web": 40})._jdf.queryExecution().executedPlan().toString()
+    moved_by = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)}
+    assert moved_by == {"_source, _bucket", "_source"}  # the latter moves sums only
+
+
+def test_similar_documents_have_one_stored_sketch_each(spark, monkeypatch):
+    stored = {}
+    write = similarity_join.write_lookup
+    monkeypatch.setattr(similarity_join, "write_lookup", lambda rows, path: (stored.update({path.split("/")[-1]: rows}), write(rows, path)))
+    words = [f"w{k}" for k in range(200)]
+    docs = spark.createDataFrame([(k, " ".join([*words, f"end{k}"])) for k in range(12)], "doc_id long, text string")
+    assert {r.component_id for r in similarity_join.similar_documents(docs).collect()} == {0}
+    assert not {"shared", "sketches"} & stored.keys()
+    sketches = stored["nodes"].collect()
+    assert sorted(r.id for r in sketches) == [*range(12)] and {len(r.value) for r in sketches} == {8 + similarity_join.SKETCH_BYTES}
+
+
 def test_rows_are_held_in_small_batches():
     batch = pa.RecordBatch.from_pydict({"id": [*range(10)]})
     parts = [*arrays.slices(iter([batch, batch.slice(0, 0)]), rows=4)]
