@@ -66,3 +66,13 @@ def test_counts_of_rare_runs_are_not_shuffled_one_by_one(spark, monkeypatch):
     phrases._frequent_runs(docs, 2, [])
     assert found[0].count() == 1
     assert "hashpartitioning(key" not in found[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runs_are_shuffled_once_and_in_packed_form(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(phrases, "materialize", lambda rows, name: counted.append(rows) or rows)
+    monkeypatch.setattr(phrases, "HELD_RUNS", 8)
+    docs = spark.createDataFrame([("en", f"as soon as it x{k % 9}") for k in range(90)], "lang string, text string").repartition(3)
+    rows = {(r["phrase"], r["count"]) for r in phrases.count_phrases(docs, 30, 4).collect()}
+    assert {("as soon as it", 90), ("soon as it", 90), ("as", 180), (None, 450)} <= rows
+    assert "explode" not in counted[0]._jdf.queryExecution().executedPlan().toString()
