@@ -270,6 +270,16 @@ def test_a_mix_takes_whole_texts_as_they_are(spark, monkeypatch):
     assert {(r.doc_id, r.text) for r in mixed.collect()} == {(k, f"text  {k}\n") for k in range(20)}
 
 
+def test_a_mix_hands_on_only_the_words_of_a_stretch(spark, monkeypatch):
+    text = "\t" + " \n".join(f"w{k}" for k in range(95)) + " "
+    docs = spark.createDataFrame([(1, text, "web")], "doc_id long, text string, source string")
+    taken = {r.text for r in mixing.mix_sources(docs, {"web": 95.0}, {"web": 95}, block_words=10).collect()}
+    assert taken == {" \n".join(f"w{k}" for k in range(a, min(a + 10, 95))) for a in range(0, 95, 10)}
+    monkeypatch.setattr(mixing, "_slice_words", lambda text, *rest: text)
+    uncut = mixing.mix_sources(docs, {"web": 93.0}, {"web": 95}, block_words=10).collect()
+    assert max(len(r.text.split()) for r in uncut) == 10
+
+
 def test_a_mix_moves_texts_only_once(spark):
     docs = spark.createDataFrame([(k, f"text {k}", "web") for k in range(20)], "doc_id long, text string, source string")
     plan = mixing.mix_sources(docs, {"web": 40.0}, {"web": 40})._jdf.queryExecution().executedPlan().toString()
